@@ -12,3 +12,14 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+# Functions handed to applyInPandas / mapInPandas are shipped to the Python
+# workers by value, so executors need no installed copy of this package.
+try:
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:  # an older cloudpickle without by-value registration
+    pass

@@ -10,6 +10,8 @@ only per-key sequential step is tiny.
 
 All helpers expect ``order`` to be unique within a key (for example distinct
 seconds after :func:`compact_seconds`), so running values are well defined.
+Running sums assume non-negative values (counts), so that a bucket's total is
+its last running value.
 """
 
 from __future__ import annotations
@@ -39,13 +41,15 @@ def with_bucket(df: DataFrame, t: str = "t", width: int = DAY_SECONDS, out: str
 def with_previous(df: DataFrame, key: str, order: str, bucket: str = "bucket",
                   out: str = "prev") -> DataFrame:
     """Add the previous ``order`` value of the same key (null for the first)."""
-    local = F.lag(order).over(Window.partitionBy(key, bucket).orderBy(order))
-    summary = df.groupBy(key, bucket).agg(F.max(order).alias("_bmax"))
+    w = Window.partitionBy(key, bucket).orderBy(order)
+    local = df.withColumn("_local", F.lag(order).over(w))
+    # The bucket summary is taken from the windowed rows, which are already
+    # clustered by (key, bucket): the input is shuffled once, not twice.
+    summary = local.groupBy(key, bucket).agg(F.max(order).alias("_bmax"))
     carry = summary.select(
         key, bucket,
         F.lag("_bmax").over(Window.partitionBy(key).orderBy(bucket)).alias("_carry"))
-    return (df.withColumn("_local", local)
-            .join(carry, [key, bucket], "inner")
+    return (local.join(carry, [key, bucket], "inner")
             .withColumn(out, F.coalesce(F.col("_local"), F.col("_carry")))
             .drop("_local", "_carry"))
 
@@ -64,27 +68,27 @@ def with_running(df: DataFrame, key: str, order: str, specs: Sequence[tuple[str,
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_carry = (Window.partitionBy(key).orderBy(bucket)
                .rowsBetween(Window.unboundedPreceding, -1))
-    fns = {"sum": F.sum, "max": F.max}
-    staged = df
-    for name, value, _ in specs:
-        staged = staged.withColumn(f"_v_{name}", value)
-    summary = staged.groupBy(key, bucket).agg(
-        *[fns[how](f"_v_{name}").alias(f"_b_{name}") for name, _, how in specs])
     w_all = Window.partitionBy(key)
+    fns = {"sum": F.sum, "max": F.max}
+    local = df
+    for name, value, how in specs:
+        local = local.withColumn(f"_l_{name}", fns[how](value).over(w_local))
+    # Per-bucket aggregate = the last running value of the bucket; taking it
+    # from the windowed rows reuses their (key, bucket) clustering.
+    summary = local.groupBy(key, bucket).agg(
+        *[F.max(f"_l_{name}").alias(f"_b_{name}")
+          for name, _, how in specs])
     carry = summary.select(
-        key, bucket, *[fns[how](f"_b_{name}").over(w_carry).alias(f"_c_{name}")
-                       for name, _, how in specs],
+        key, bucket,
+        *[fns[how](f"_b_{name}").over(w_carry).alias(f"_c_{name}") for name, _, how in specs],
         *[fns[how](f"_b_{name}").over(w_all).alias(f"{name}_total")
           for name, _, how in specs if name in totals])
-    out = staged
-    for name, _, how in specs:
-        out = out.withColumn(f"_l_{name}", fns[how](f"_v_{name}").over(w_local))
-    out = out.join(carry, [key, bucket], "inner")
+    out = local.join(carry, [key, bucket], "inner")
     for name, _, how in specs:
-        local, carried = F.col(f"_l_{name}"), F.col(f"_c_{name}")
+        loc, carried = F.col(f"_l_{name}"), F.col(f"_c_{name}")
         if how == "sum":
-            value = local + F.coalesce(carried, F.lit(0))
+            value = loc + F.coalesce(carried, F.lit(0))
         else:
-            value = F.greatest(local, carried)
-        out = out.withColumn(name, value).drop(f"_v_{name}", f"_l_{name}", f"_c_{name}")
+            value = F.greatest(loc, carried)
+        out = out.withColumn(name, value).drop(f"_l_{name}", f"_c_{name}")
     return out

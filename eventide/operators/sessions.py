@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import seconds_to_timestamp, session_id, session_key
+from eventide.workspace import materialize
 from eventide.operators.ordered import (DAY_SECONDS, compact_seconds, with_bucket,
                                         with_previous, with_running)
 
@@ -72,9 +73,9 @@ def click_timeline(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,
     ``d`` is ``t - prev`` (0 for the first), ``head`` is the first second of
     the burst and ``burst`` numbers the bursts from 0.
     """
-    secs = with_bucket(compact_seconds(clicks, key, t), t)
+    secs = materialize(with_bucket(compact_seconds(clicks, key, t), t))
     secs = with_previous(secs, key, t, out="prev")
-    secs = secs.withColumn("d", F.coalesce(F.col(t) - F.col("prev"), F.lit(0)).cast("long"))
+    secs = materialize(secs.withColumn("d", F.coalesce(F.col(t) - F.col("prev"), F.lit(0)).cast("long")))
     opens = F.col("prev").isNull() | (F.col("d") >= F.lit(rules.gap))
     return with_running(secs, key, t, [
         ("head", F.when(opens, F.col(t)), "max"),
@@ -82,6 +83,7 @@ def click_timeline(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,
     ])
 
 
+
 # --- the cap chain inside long bursts -----------------------------------------
 
 def _chain_last(o: np.ndarray, starts: np.ndarray, cap: int) -> np.ndarray:
@@ -193,13 +195,26 @@ def _label_chunk(rules: SessionRules):
 
 
 def with_session_start(timeline: DataFrame, rules: SessionRules = DEFAULT_RULES,
-                       key: str = "user_id", t: str = "t") -> DataFrame:
-    """Add ``start``: the epoch second at which each row's session began."""
+                       key: str = "user_id", t: str = "t", peel: int = 4) -> DataFrame:
+    """Add ``start``: the epoch second at which each row's session began.
+
+    The first ``1 + peel`` sessions of every burst are found with running
+    scans in Spark: a session starts at the first click at least ``cap``
+    after the previous start.  Only bursts with more sessions than that - a
+    user who is never idle for long - go through the chunked cap chain.
+    """
     cap, width = rules.cap, rules.chunk_seconds
+    timeline = materialize(timeline)
     in_first = (F.col(t) - F.col("head")) < F.lit(cap)
-    first = timeline.where(in_first).withColumn("start", F.col("head"))
-    rest = (timeline.where(~in_first)
-            .withColumn("forced", (F.col("prev") - F.col("head")) < F.lit(cap))
+    parts = [timeline.where(in_first).withColumn("start", F.col("head"))]
+    rest = timeline.where(~in_first).withColumn("cur", F.col("head"))
+    for _ in range(peel):
+        rest = materialize(with_running(rest, key, t, [
+            ("nxt", F.when((F.col("prev") - F.col("cur")) < F.lit(cap), F.col(t)), "max")]))
+        inside = (F.col(t) - F.col("nxt")) < F.lit(cap)
+        parts.append(rest.where(inside).withColumn("start", F.col("nxt")).drop("cur", "nxt"))
+        rest = rest.where(~inside).withColumn("cur", F.col("nxt")).drop("nxt")
+    rest = (rest.withColumn("forced", (F.col("prev") - F.col("cur")) < F.lit(cap)).drop("cur")
             .withColumn("chunk", F.floor(F.col(t) / F.lit(width)).cast("long")))
     key_type = timeline.schema[key].dataType.simpleString()
     tables = (rest.select(key, "head", "chunk", t, "forced")
@@ -214,7 +229,10 @@ def with_session_start(timeline: DataFrame, rules: SessionRules = DEFAULT_RULES,
     labelled = (rest.join(entries, [key, "head", "chunk"], "inner")
                 .groupBy(key, "head", "chunk")
                 .applyInPandas(_label_chunk(rules), f"{out_schema}, start long"))
-    return first.unionByName(labelled.select(*first.columns))
+    out = parts[0]
+    for p in parts[1:] + [labelled]:
+        out = out.unionByName(p.select(*parts[0].columns))
+    return out
 
 
 def sessionized_seconds(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,

@@ -51,3 +51,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    Used where a plan reads the same intermediate table in several branches
+    (a detail pass plus a summary of it): without it Catalyst re-derives the
+    intermediate from the source scan once per branch.  The checkpoint also
+    lets a lost executor's work be re-read instead of recomputed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
