@@ -29,7 +29,7 @@ FIELD_SPLIT = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def file_lines(content_col="content") -> F.Column:
     text = strip_bom(F.col(content_col).cast("string"))
-    return F.split(F.regexp_replace(text, r"\r?\n$", ""), r"\r?\n")
+    return F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n")
 
 
 def with_header(files: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ LINE_BREAK = r"\r\n|\r|\n"
 def split_lines(text_col) -> F.Column:
     """Lines of a text: LF, CR LF or CR end a line; a final break adds no empty line."""
     text = F.col(text_col) if isinstance(text_col, str) else text_col
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK))
 
 
