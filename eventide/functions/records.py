@@ -81,7 +81,9 @@ def parse_record(text_col, fields: Mapping[str, str]) -> Column:
     """
     text = _c(text_col)
     v = json_value(text)
-    is_obj = v.isNotNull() & (kind(v) == F.lit("OBJECT"))
+    # Valid JSON whose first non-blank character is '{' is an object; this
+    # avoids deriving the whole object's schema for every row.
+    is_obj = v.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
     values, wrongs = [], []
     for name, typ in fields.items():
         value, wrong = typed_field(v, name, typ)
@@ -92,3 +94,40 @@ def parse_record(text_col, fields: Mapping[str, str]) -> Column:
         any_wrong = any_wrong | w
     corrupt = F.when(text.isNull(), F.lit(False)).otherwise(~is_obj | (is_obj & any_wrong))
     return F.struct(*values, F.coalesce(corrupt, F.lit(True)).alias("is_corrupt"))
+
+
+def with_record(df, text_col, fields: Mapping[str, str]):
+    """Add the typed ``fields`` of a JSON object and ``is_corrupt`` to ``df``.
+
+    Same rules as :func:`parse_record`, but the text, the parsed VARIANT and
+    each field's VARIANT and kind are projected once as columns, so the JSON
+    is parsed once per row rather than once per use.
+    """
+    text = _c(text_col)
+    staged = df.withColumn("_rec_text", text).withColumn("_rec_v", json_value(F.col("_rec_text")))
+    names = list(fields)
+    staged = staged.select("*", *[field(F.col("_rec_v"), _path(n)).alias(f"_rec_f{i}") for i, n in enumerate(names)])
+    staged = staged.select("*", *[kind(F.col(f"_rec_f{i}")).alias(f"_rec_k{i}") for i in range(len(names))])
+    is_obj = F.col("_rec_v").isNotNull() & F.col("_rec_text").rlike(r"^[ \t\r\n]*\{")
+    values, wrongs = [], []
+    for i, n in enumerate(names):
+        f, k, typ = F.col(f"_rec_f{i}"), F.col(f"_rec_k{i}"), fields[n]
+        present = f.isNotNull() & (k != F.lit("VOID"))
+        if typ == "string":
+            ok = k == F.lit("STRING")
+            value = F.when(ok, F.try_variant_get(f, "$", "string"))
+        else:
+            as_long = F.try_variant_get(f, "$", "bigint")
+            ok = k == F.lit("BIGINT")
+            if typ == "int":
+                ok = ok & as_long.between(INT_MIN, INT_MAX)
+            value = F.when(ok, as_long.cast(typ))
+        values.append(F.when(is_obj, value).alias(n))
+        wrongs.append(F.coalesce(present & ~ok, F.lit(False)))
+    any_wrong = F.lit(False)
+    for w in wrongs:
+        any_wrong = any_wrong | w
+    corrupt = F.when(F.col("_rec_text").isNull(), F.lit(False)).otherwise(~is_obj | any_wrong)
+    out = staged.select("*", *values, F.coalesce(corrupt, F.lit(True)).alias("is_corrupt"))
+    return out.drop("_rec_text", "_rec_v", *[f"_rec_f{i}" for i in range(len(names))],
+                    *[f"_rec_k{i}" for i in range(len(names))])

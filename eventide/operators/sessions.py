@@ -195,7 +195,7 @@ def _label_chunk(rules: SessionRules):
 
 
 def with_session_start(timeline: DataFrame, rules: SessionRules = DEFAULT_RULES,
-                       key: str = "user_id", t: str = "t", peel: int = 4) -> DataFrame:
+                       key: str = "user_id", t: str = "t", peel: int = 2) -> DataFrame:
     """Add ``start``: the epoch second at which each row's session began.
 
     The first ``1 + peel`` sessions of every burst are found with running

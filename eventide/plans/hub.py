@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.records import parse_record
+from eventide.functions.records import with_record
 from eventide.functions.time import epoch_seconds, parse_click_ts, seconds_between
 from eventide.operators.relational import symmetric_difference
 from eventide.sources.tables import read_table
@@ -27,10 +27,7 @@ def decode_body(events: DataFrame, body: str = "body", out: str = "Body") -> Dat
 def hub_clicks(events: DataFrame) -> DataFrame:
     """Clicks carried in bodies that are UTF-8 JSON objects with string
     ``user_id`` and ``click_ts``; other bodies are skipped."""
-    rec = parse_record(F.col("body").cast("string"), CLICK_FIELDS)
-    return (events.withColumn("_r", rec)
-            .select("*", F.col("_r")["user_id"].alias("user_id"), F.col("_r")["click_ts"].alias("click_ts"))
-            .drop("_r"))
+    return with_record(events, F.col("body").cast("string"), CLICK_FIELDS).drop("is_corrupt")
 
 
 def hub_events(spark: SparkSession, tables_dir: str) -> DataFrame:

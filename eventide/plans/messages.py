@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.records import parse_record
+from eventide.functions.records import with_record
 from eventide.sources.tables import read_table
 from eventide.workspace import scratch_dir
 
@@ -28,10 +28,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted record, else ``null_value``,
     ``corrupt`` or ``missing_name``.
     """
-    rec = parse_record(F.col("value").cast("string"), RECORD_FIELDS)
-    out = messages.withColumn("_r", rec)
-    out = out.select("*", *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS],
-                     F.col("_r")["is_corrupt"].alias("is_corrupt")).drop("_r")
+    out = with_record(messages, F.col("value").cast("string"), RECORD_FIELDS)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(F.col("is_corrupt"), F.lit("corrupt"))
               .when(F.col("Name").isNull(), F.lit("missing_name")))

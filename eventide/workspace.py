@@ -61,5 +61,12 @@ def materialize(df):
     intermediate from the source scan once per branch.  The checkpoint also
     lets a lost executor's work be re-read instead of recomputed.
     """
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a reliable checkpoint otherwise recomputes the
+    # input once for the count and once more for the checkpoint files.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
