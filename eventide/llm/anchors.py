@@ -25,9 +25,9 @@ def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LOWEST)).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def restored_id() -> Column:
-    """The id as it was before `keyed`."""
-    return F.when(F.col("id") != LOWEST, F.col("id"))
+def restored(key: Column | str) -> Column:
+    """An id of a `keyed` table as it was before."""
+    return F.nullif(F.col(key) if isinstance(key, str) else key, F.lit(LOWEST))
 
 
 def first_copies(docs: DataFrame) -> DataFrame:

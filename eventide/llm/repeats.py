@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.anchors import first_copies, keyed, restored_id, shared_runs
+from eventide.llm.anchors import first_copies, keyed, restored, shared_runs
 from eventide.llm.words import WordCoder, plain_table, run_hashes
 from eventide.sources.tables import read_table
 
@@ -140,7 +140,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 ["id", "n_words", "n_removed", "kept"])
 
     return (judged.mapInArrow(run, "id long, n_words long, n_removed long, kept string")
-            .select(restored_id().alias(doc_id), "n_words", "n_removed", "kept"))
+            .select(restored("id").alias(doc_id), "n_words", "n_removed", "kept"))
 
 
 def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
