@@ -8,7 +8,7 @@ losing a repeat, for one row per dozen words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,13 @@ from eventide.llm.words import WordCoder, Words, plain_table, run_hashes, slidin
 LOWEST = -(1 << 63)
 
 
-def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns id and text alone. A null id ranks before all others; a null text is empty."""
-    return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LOWEST)).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """Columns id and text, and `rest` with the columns to keep if there are any.
+
+    A null id ranks before all others; a null text is empty.
+    """
+    rest = [F.struct(*keep).alias("rest")] if keep else []
+    return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LOWEST)).alias("id"), F.coalesce(text, F.lit("")).alias("text"), *rest)
 
 
 def restored(key: Column | str) -> Column:
@@ -53,7 +57,7 @@ def anchor_runs(words: Words, length: int) -> tuple[np.ndarray, ...]:
 def shared_runs(docs: DataFrame, length: int) -> DataFrame:
     """Per id, the runs of window starts whose anchor also occurs in a different text.
 
-    Columns: id, runs (array of first, last, uses). `uses` counts the runs that hold the
+    Columns: id, runs (array of first, last, uses). `uses` counts the windows with that
     anchor in the whole corpus, so it is the same for equal windows. `docs` is a `keyed` table.
     """
 
@@ -69,7 +73,7 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
 
     anchors = (docs.select("id", "text", F.xxhash64("text").alias("body"))
                .mapInArrow(run, "id long, body long, anchor long, first int, last int"))
-    shared = (anchors.groupBy("anchor").agg(F.min("body").alias("low"), F.max("body").alias("high"), F.count("*").alias("uses"))
+    shared = (anchors.groupBy("anchor").agg(F.min("body").alias("low"), F.max("body").alias("high"), F.sum(F.col("last") - F.col("first") + 1).alias("uses"))
               .where("low < high").select("anchor", "uses"))
     return (anchors.drop("body").join(shared, "anchor").groupBy("id")
             .agg(F.collect_list(F.struct("first", "last", "uses")).alias("runs")))

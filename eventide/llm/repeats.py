@@ -13,7 +13,7 @@ copies and passes on its first leaf, and a second, small walk settles those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +68,7 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
                     [*(pa.array(s.view(np.int64)) for s in symbols), pa.array(parts.astype(np.int32)), pa.array(ids), pa.array(start.astype(np.int32))],
                     [*SYMBOLS, "part", "id", "start"])
 
-    return docs.select("id", "text", "runs").mapInArrow(run, SUFFIX)
+    return docs.mapInArrow(run, SUFFIX)
 
 
 def _walk(suffixes: DataFrame) -> DataFrame:
@@ -107,26 +107,27 @@ def covered(count: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = PASSAGE) -> DataFrame:
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = PASSAGE, keep: Sequence[str] = ()) -> DataFrame:
     """The text of every document without words that repeat a document of smaller id.
 
     A word is removed if some `length` consecutive words around it also stand in a document
     with a smaller id. Windows are judged on the input. Returns the id, n_words, n_removed and
-    `kept`: the words left, joined by single spaces. Documents shorter than a window stay whole.
-    Null texts have no words. A null id ranks before all others. Rows that share an id must
-    share their text.
+    `kept`: the words left, joined by single spaces, then the columns named in `keep`. Documents
+    shorter than a window stay whole. Null texts have no words. A null id ranks before all
+    others. Rows that share an id must share their text.
     """
-    base = keyed(docs, doc_id, text)
+    base = keyed(docs, doc_id, text, keep)
     firsts = first_copies(base)
     starts = repeated_starts(base.join(firsts, "id", "left_semi"), length)
-    judged = (base.join(firsts.withColumn("first", F.lit(True)), "id", "left").join(starts, "id", "left")
-              .select("id", "text", F.coalesce("first", F.lit(False)).alias("first"), "starts"))
+    judged = base.join(firsts.withColumn("first", F.lit(True)), "id", "left").join(starts, "id", "left").withColumn("first", F.coalesce("first", F.lit(False)))
+    rest = ["rest"] if keep else []
+    schema = judged.select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept"), *rest).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
             for value, first, starts in zip(batch.column("text"), batch.column("first").to_pylist(), batch.column("starts")):
-                words = bytes(value.as_buffer()).split() if len(value.as_buffer() or b"") else []
+                words = bytes(value.as_buffer() or b"").split()
                 counts.append(len(words))
                 if not first and len(words) >= length:
                     words = []
@@ -136,11 +137,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                ["id", "n_words", "n_removed", "kept"])
+                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), *(batch.column(c) for c in rest)],
+                ["id", "n_words", "n_removed", "kept", *rest])
 
-    return (judged.mapInArrow(run, "id long, n_words long, n_removed long, kept string")
-            .select(restored("id").alias(doc_id), "n_words", "n_removed", "kept"))
+    return judged.mapInArrow(run, schema).select(restored("id").alias(doc_id), "n_words", "n_removed", "kept", *(F.col("rest")[c].alias(c) for c in keep))
 
 
 def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
