@@ -57,7 +57,7 @@ def anchor_runs(words: Words, length: int) -> tuple[np.ndarray, ...]:
 def shared_runs(docs: DataFrame, length: int) -> DataFrame:
     """Per id, the runs of window starts whose anchor also occurs in a different text.
 
-    Columns: id, runs (array of first, last, uses). `uses` counts the windows with that
+    Columns: id, runs (array of first, last, uses, anchor). `uses` counts the windows with that
     anchor in the whole corpus, so it is the same for equal windows. `docs` is a `keyed` table.
     """
 
@@ -76,4 +76,4 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
     shared = (anchors.groupBy("anchor").agg(F.min("body").alias("low"), F.max("body").alias("high"), F.sum(F.col("last") - F.col("first") + 1).alias("uses"))
               .where("low < high").select("anchor", "uses"))
     return (anchors.drop("body").join(shared, "anchor").groupBy("id")
-            .agg(F.collect_list(F.struct("first", "last", "uses")).alias("runs")))
+            .agg(F.collect_list(F.struct("first", "last", "uses", "anchor")).alias("runs")))

@@ -13,7 +13,7 @@ copies and passes on its first leaf, and a second, small walk settles those.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -107,18 +107,19 @@ def covered(count: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = PASSAGE, keep: Sequence[str] = ()) -> DataFrame:
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = PASSAGE, keep: Sequence[str] = (),
+                    find: Callable[[DataFrame, int], DataFrame] = repeated_starts) -> DataFrame:
     """The text of every document without words that repeat a document of smaller id.
 
     A word is removed if some `length` consecutive words around it also stand in a document
     with a smaller id. Windows are judged on the input. Returns the id, n_words, n_removed and
     `kept`: the words left, joined by single spaces, then the columns named in `keep`. Documents
     shorter than a window stay whole. Null texts have no words. A null id ranks before all
-    others. Rows that share an id must share their text.
+    others. Rows that share an id must share their text. `find` names the window starts to remove.
     """
     base = keyed(docs, doc_id, text, keep)
     firsts = first_copies(base)
-    starts = repeated_starts(base.join(firsts, "id", "left_semi"), length)
+    starts = find(base.join(firsts, "id", "left_semi"), length)
     judged = base.join(firsts.withColumn("first", F.lit(True)), "id", "left").join(starts, "id", "left").withColumn("first", F.coalesce("first", F.lit(False)))
     rest = ["rest"] if keep else []
     schema = judged.select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept"), *rest).schema

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from eventide.llm import repeats
+from eventide.llm import repeats, sparse_repeats
+
+FINDERS = pytest.mark.parametrize("method", [repeats, sparse_repeats])
 
 
 def brute_force(rows, length):
@@ -25,26 +27,29 @@ def result_of(frame):
     return {r[0]: tuple(r)[1:] for r in frame.collect()}
 
 
-def test_invented_rows(spark, monkeypatch):
+@FINDERS
+def test_invented_rows(spark, monkeypatch, method):
     passage = [f"w{i}" for i in range(12)]
     rows = [(1, " ".join(passage)), (2, "x " + " ".join(passage[:9]) + "  y"), (3, None), (4, ""), (5, "a " * 40), (6, "a " * 30 + "b"),
             (7, " ".join(passage)), (8, "z\x00  q " + " ".join(passage[2:])), (9, " ".join(passage[:4])), (-3, "q r s " + " ".join(passage[3:]))]
     rows += [(i, f"u{i} " + " ".join(passage) + f" v{i}") for i in range(20, 60)]
     frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "text", "1 as id", "'x' as starts")
     expected = brute_force(rows, 6)
-    assert result_of(repeats.without_repeats(frame, length=6)) == expected
-    monkeypatch.setattr(repeats, "SPLIT_ABOVE", 4)  # so that the common passage's subtrees are split
-    assert result_of(repeats.without_repeats(frame, length=6)) == expected
+    assert result_of(repeats.without_repeats(frame, length=6, find=method.repeated_starts)) == expected
+    monkeypatch.setattr(method, "SPLIT_ABOVE", 4)  # so that the common passage's subtrees are split
+    assert result_of(repeats.without_repeats(frame, length=6, find=method.repeated_starts)) == expected
 
 
-def test_null_id_and_repeated_rows(spark):
+@FINDERS
+def test_null_id_and_repeated_rows(spark, method):
     rows = [(None, "a b c d e f g"), (1, "a b c d e f g"), (2, "x b c d e f g y"), (2, "x b c d e f g y")]
-    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=5).collect()
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=5, find=method.repeated_starts).collect()
     assert sorted((r.doc_id or 0, r.kept) for r in found) == [(0, "a b c d e f g"), (1, ""), (2, "x y"), (2, "x y")]
-    assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string"), find=method.repeated_starts).count() == 0
 
 
+@FINDERS
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_whole_table(spark, data_root, folder):
+def test_whole_table(spark, data_root, folder, method):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
-    assert result_of(repeats.without_repeats(docs)) == brute_force([(r.doc_id, r.text) for r in docs.collect()], repeats.PASSAGE)
+    assert result_of(repeats.without_repeats(docs, find=method.repeated_starts)) == brute_force([(r.doc_id, r.text) for r in docs.collect()], repeats.PASSAGE)
