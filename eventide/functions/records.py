@@ -25,15 +25,20 @@ def _c(col) -> Column:
 
 
 def json_value(text_col) -> Column:
-    """The parsed VARIANT of a JSON text; null when the text is null or invalid."""
+    """The parsed VARIANT of a JSON text; null when the text is null or invalid.
+
+    The parser stops after the first value. As the only element of an array, a text with
+    anything behind that value is either invalid or gives a second element.
+    """
     text = _c(text_col)
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    return F.when(field(listed, "$[1]").isNull(), field(listed, "$[0]"))
 
 
 def strip_bom(text_col) -> Column:
     """Drop one leading byte-order mark."""
     text = _c(text_col)
-    return F.when(F.startswith(text, F.lit(BOM)), F.substring(text, 2, 1 << 30)).otherwise(text)
+    return F.when(F.startswith(text, F.lit(BOM)), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
 
 
 def kind(v: Column) -> Column:
@@ -72,36 +77,15 @@ def typed_field(v: Column, name: str, spark_type: str) -> tuple[Column, Column]:
     return value, present & ~ok
 
 
-def parse_record(text_col, fields: Mapping[str, str]) -> Column:
-    """Parse one JSON object into a struct of ``fields`` plus ``is_corrupt``.
+def with_record(df, text_col, fields: Mapping[str, str]):
+    """Add the typed ``fields`` of a JSON object and ``is_corrupt`` to ``df``.
 
     A null text gives null fields and ``is_corrupt`` false.  Text that is not
     a JSON object gives null fields and ``is_corrupt`` true.  A field of the
     wrong type is null and marks the record corrupt; the others are kept.
-    """
-    text = _c(text_col)
-    v = json_value(text)
-    # Valid JSON whose first non-blank character is '{' is an object; this
-    # avoids deriving the whole object's schema for every row.
-    is_obj = v.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
-    values, wrongs = [], []
-    for name, typ in fields.items():
-        value, wrong = typed_field(v, name, typ)
-        values.append(F.when(is_obj, value).alias(name))
-        wrongs.append(F.coalesce(wrong, F.lit(False)))
-    any_wrong = F.lit(False)
-    for w in wrongs:
-        any_wrong = any_wrong | w
-    corrupt = F.when(text.isNull(), F.lit(False)).otherwise(~is_obj | (is_obj & any_wrong))
-    return F.struct(*values, F.coalesce(corrupt, F.lit(True)).alias("is_corrupt"))
-
-
-def with_record(df, text_col, fields: Mapping[str, str]):
-    """Add the typed ``fields`` of a JSON object and ``is_corrupt`` to ``df``.
 
-    Same rules as :func:`parse_record`, but the text, the parsed VARIANT and
-    each field's VARIANT and kind are projected once as columns, so the JSON
-    is parsed once per row rather than once per use.
+    The text, the parsed VARIANT and each field's VARIANT and kind are projected
+    once as columns, so the JSON is parsed once per row rather than once per use.
     """
     text = _c(text_col)
     staged = df.withColumn("_rec_text", text).withColumn("_rec_v", json_value(F.col("_rec_text")))

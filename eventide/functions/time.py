@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLICK_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exact layout of a click time: four-digit year, two-digit fields, one space.
 CLICK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 SECONDS_PER_DAY = 86400
@@ -24,12 +23,11 @@ def _c(col) -> Column:
 def parse_click_ts(col) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null when it does not parse.
 
-    The strict parser rejects impossible dates (Feb 30), hour 24, fractions,
-    ``T``/``Z`` markers, padding and other layouts; the pattern check makes the
-    exact-layout rule explicit.  Never raises, even with ANSI mode on.
+    The pattern rejects fractions, ``T``/``Z`` markers, padding and other layouts, the
+    cast impossible dates (Feb 30) and hour 24.  Never raises, even with ANSI mode on.
     """
     c = _c(col)
-    parsed = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(CLICK_TIME_FORMAT + "X"))
+    parsed = F.concat(c, F.lit("Z")).try_cast("timestamp")
     return F.when(c.rlike(CLICK_TIME_PATTERN), parsed)
 
 
@@ -63,34 +61,25 @@ def date_parts(sec_col) -> list[Column]:
             F.dayofmonth(d).cast("int").alias("dd")]
 
 
-def iso_utc_millis(sec_col) -> Column:
-    """Epoch seconds as ``yyyy-MM-ddTHH:mm:ss.000Z`` (ISO-8601, UTC, milliseconds)."""
-    s = _c(sec_col)
-    sod = F.pmod(s, F.lit(SECONDS_PER_DAY))
-    return F.format_string(
-        "%sT%02d:%02d:%02d.000Z",
-        F.date_format(utc_date(s), "yyyy-MM-dd"),
-        (sod / 3600).cast("int"), ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+def iso_millis(sec_col, zone: str = "Z") -> Column:
+    """Epoch seconds as ``yyyy-MM-ddTHH:mm:ss.000Z``; ``zone`` replaces the ``Z`` where
+    the seconds stand for wall-clock time at another fixed offset, such as ``+05:30``."""
+    return F.concat(F.translate(click_text(sec_col), " ", "T"), F.lit(f".000{zone}"))
 
 
 def click_text(sec_col) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC (the canonical click text)."""
-    s = _c(sec_col)
-    sod = F.pmod(s, F.lit(SECONDS_PER_DAY))
-    return F.format_string(
-        "%s %02d:%02d:%02d",
-        F.date_format(utc_date(s), "yyyy-MM-dd"),
-        (sod / 3600).cast("int"), ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+    return F.timestamp_add("SECOND", _c(sec_col), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
 
 
-def session_key(start_sec_col, user_col) -> Column:
+def session_key(start_sec_col, user_col, zone: str = "Z") -> Column:
     """Session key: the start in ISO-8601 with milliseconds and zone, then the user."""
-    return F.concat(iso_utc_millis(start_sec_col), _c(user_col).cast("string"))
+    return F.concat(iso_millis(start_sec_col, zone), _c(user_col).cast("string"))
 
 
-def session_id(start_sec_col, user_col) -> Column:
+def session_id(start_sec_col, user_col, zone: str = "Z") -> Column:
     """Lowercase hexadecimal MD5 of the session key's UTF-8 bytes."""
-    return F.md5(session_key(start_sec_col, user_col))
+    return F.md5(session_key(start_sec_col, user_col, zone))
 
 
 def seconds_between(later_sec, earlier_sec) -> Column:

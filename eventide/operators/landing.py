@@ -33,9 +33,9 @@ def file_lines(content_col="content") -> F.Column:
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add ``header`` (array of names; null for a zero-byte file) and ``lines``."""
+    """Add ``header`` (array of names; null for an empty or unreadable file) and ``lines``."""
     lines = file_lines()
-    empty = F.length(F.col("content")) == 0
+    empty = F.coalesce(F.length(F.col("content")), F.lit(0)) == 0
     header = F.transform(F.split(F.element_at(lines, 1), ";"),
                          lambda h: F.regexp_replace(h, r'^"(.*)"$', "$1"))
     return (files.withColumn("lines", F.when(empty, F.array().cast("array<string>")).otherwise(lines))
@@ -55,7 +55,7 @@ def data_rows(files: DataFrame) -> DataFrame:
     """One row per data line of each file: ``path``, ``row_number`` (1-based
     among non-empty lines after the header), ``header`` and ``fields``."""
     h = with_header(files)
-    body = F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda x: x != F.lit(""))
+    body = F.filter(F.slice(F.col("lines"), F.lit(2), F.size("lines")), lambda x: x != F.lit(""))
     exploded = h.where(F.col("header").isNotNull()).select(
         "path", "header", F.posexplode(body).alias("pos", "line"))
     fields = F.transform(F.split(F.col("line"), FIELD_SPLIT), lambda x: F.regexp_replace(x, '"', ""))
@@ -94,7 +94,7 @@ def audit_rows(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
     h = with_header(files)
     req = F.array(*[F.lit(c) for c in required])
     missing = F.filter(req, lambda c: ~F.coalesce(F.array_contains(F.col("header"), c), F.lit(False)))
-    n_rows = F.size(F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda x: x != F.lit("")))
+    n_rows = F.size(F.filter(F.slice(F.col("lines"), F.lit(2), F.size("lines")), lambda x: x != F.lit("")))
     ok = F.size(missing) == 0
     return h.select("path",
                     F.when(ok, "processed").otherwise("rejected").alias("status"),

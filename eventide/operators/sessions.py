@@ -64,6 +64,12 @@ def activity_seconds(d_col, gap: int):
     return F.when(d > F.lit(gap), F.lit(0)).otherwise(d).cast("long")
 
 
+def previous_seconds(clicks: DataFrame, key: str = "user_id", t: str = "t") -> DataFrame:
+    """Distinct seconds per key: ``key, t, n, bucket, prev, d``, as in :func:`click_timeline`."""
+    secs = with_previous(with_bucket(compact_seconds(clicks, key, t), t), key, t, out="prev")
+    return secs.withColumn("d", F.coalesce(F.col(t) - F.col("prev"), F.lit(0)).cast("long"))
+
+
 def click_timeline(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,
                    key: str = "user_id", t: str = "t") -> DataFrame:
     """Distinct seconds per key with their ordered context.
@@ -73,9 +79,7 @@ def click_timeline(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,
     ``d`` is ``t - prev`` (0 for the first), ``head`` is the first second of
     the burst and ``burst`` numbers the bursts from 0.
     """
-    secs = materialize(with_bucket(compact_seconds(clicks, key, t), t))
-    secs = with_previous(secs, key, t, out="prev")
-    secs = materialize(secs.withColumn("d", F.coalesce(F.col(t) - F.col("prev"), F.lit(0)).cast("long")))
+    secs = materialize(previous_seconds(clicks, key, t))
     opens = F.col("prev").isNull() | (F.col("d") >= F.lit(rules.gap))
     return with_running(secs, key, t, [
         ("head", F.when(opens, F.col(t)), "max"),
@@ -252,8 +256,9 @@ def expand_clicks(seconds: DataFrame) -> DataFrame:
             .withColumn("lag_t", F.when(F.col("k") == 1, F.col("prev")).otherwise(F.col("t"))))
 
 
-def session_columns(df: DataFrame, rules: SessionRules = DEFAULT_RULES, key: str = "user_id") -> DataFrame:
+def session_columns(df: DataFrame, rules: SessionRules = DEFAULT_RULES, key: str = "user_id",
+                    zone: str = "Z") -> DataFrame:
     """Add ``session_key``, ``session_id`` and ``session_start`` from ``start``."""
-    return (df.withColumn("session_key", session_key(F.col("start"), F.col(key)))
-            .withColumn("session_id", session_id(F.col("start"), F.col(key)))
+    return (df.withColumn("session_key", session_key(F.col("start"), F.col(key), zone))
+            .withColumn("session_id", session_id(F.col("start"), F.col(key), zone))
             .withColumn("session_start", seconds_to_timestamp(F.col("start"))))

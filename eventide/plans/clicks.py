@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from eventide.functions.time import click_text, date_parts, seconds_to_timestamp
 from eventide.operators.clicks import click_rejects, parse_timestamps, valid_clicks
 from eventide.operators.sessions import (DEFAULT_RULES, SessionRules, activity_seconds,
-                                         click_timeline, expand_clicks, session_columns,
+                                         click_timeline, expand_clicks, previous_seconds, session_columns,
                                          sessionized_seconds)
-from eventide.operators.ordered import with_running
+from eventide.operators.ordered import compact_seconds, with_bucket, with_running
 from eventide.sources.tables import read_table
 
 WIDE_RULES = SessionRules(gap=43200, cap=86400)
@@ -52,7 +52,7 @@ def click_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _click_rows(spark, tables_dir, rules=DEFAULT_RULES, sessions=False) -> DataFrame:
     c = clicks(spark, tables_dir)
-    secs = sessionized_seconds(c, rules) if sessions else click_timeline(c, rules)
+    secs = sessionized_seconds(c, rules) if sessions else previous_seconds(c)
     return expand_clicks(secs).withColumn("click_ts", click_text("t"))
 
 
@@ -77,8 +77,8 @@ def activity_time(spark: SparkSession, tables_dir: str, rules: SessionRules = DE
 
 def session_gap_split(spark: SparkSession, tables_dir: str, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Burst number of each click: idle gaps of at least ``gap`` seconds before it."""
-    rows = _click_rows(spark, tables_dir, rules)
-    return rows.select("user_id", "click_ts", "burst")
+    rows = expand_clicks(click_timeline(clicks(spark, tables_dir), rules))
+    return rows.select("user_id", click_text("t").alias("click_ts"), "burst")
 
 
 def click_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,11 +87,10 @@ def click_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     A per-key ordered computation over a user's whole history, run as running
     sums over distinct seconds so that a heavy user is spread over many tasks.
     """
-    c = clicks(spark, tables_dir)
-    secs = click_timeline(c)
+    secs = with_bucket(compact_seconds(clicks(spark, tables_dir)))
     secs = with_running(secs, "user_id", "t", [("upto", F.col("n"), "sum")], totals=("upto",))
-    rows = expand_clicks(secs).withColumn("click_ts", click_text("t"))
-    return rows.select("user_id", "click_ts",
+    rows = secs.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    return rows.select("user_id", click_text("t").alias("click_ts"),
                        (F.col("upto") - F.col("n") + F.col("k")).cast("long").alias("seq"),
                        F.col("upto_total").cast("long").alias("n_clicks"))
 
@@ -102,7 +101,7 @@ def collect_user_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     The list is built from distinct seconds (with their counts) and expanded
     inside the array, so only distinct seconds cross the shuffle.
     """
-    secs = click_timeline(clicks(spark, tables_dir))
+    secs = previous_seconds(clicks(spark, tables_dir))
     per_user = secs.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("t", "d", "n"))).alias("secs"))
     expanded = F.flatten(F.transform("secs", lambda x: F.concat(
@@ -135,6 +134,16 @@ def sessionize(spark: SparkSession, tables_dir: str, rules: SessionRules = DEFAU
                        activity_seconds("ts_diff", rules.gap).alias("activity_time"))
 
 
+def session_ids_by_zone(spark: SparkSession, tables_dir: str, zone: str = "+05:30",
+                        rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Sessionize clicks whose times are wall-clock times at the fixed offset ``zone``.
+
+    Only the ids differ from :func:`sessionize`: their keys name the offset.
+    """
+    rows = session_columns(_click_rows(spark, tables_dir, rules, sessions=True), rules, zone=zone)
+    return rows.select("user_id", "session_id", "click_ts", activity_seconds("ts_diff", rules.gap).alias("activity_time"))
+
+
 def sessionize_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessionize with a 12-hour idle gap and a 24-hour cap, where the cap matters."""
     return sessionize(spark, tables_dir, WIDE_RULES)
@@ -185,7 +194,7 @@ def session_duration_quantiles(spark: SparkSession, tables_dir: str,
 
 def time_spent_daily(spark: SparkSession, tables_dir: str, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Activity seconds per user and UTC day; a gap counts on the later click's day."""
-    secs = click_timeline(clicks(spark, tables_dir), rules)
+    secs = previous_seconds(clicks(spark, tables_dir))
     return (secs.select("user_id", *date_parts("t"), activity_seconds("d", rules.gap).alias("a"))
             .groupBy("user_id", "yr", "mm", "dd")
             .agg(F.sum("a").cast("long").alias("total_activity_time")))
@@ -198,12 +207,15 @@ def time_spent_monthly(spark: SparkSession, tables_dir: str, rules: SessionRules
             .agg(F.sum("total_activity_time").cast("long").alias("total_activity_time")))
 
 
-def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active users per UTC day (HyperLogLog++, ``rsd`` relative error)."""
+def approx_daily_active_users(spark: SparkSession, tables_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct active users per UTC day.
+
+    A HyperLogLog sketch of ``2^log_buckets`` buckets is off by about 0.8% on busy days and
+    counts days of up to about two thousand users exactly.
+    """
     c = clicks(spark, tables_dir)
-    return (c.select("user_id", *date_parts("t"))
-            .groupBy("yr", "mm", "dd")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users")))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets)))
+    return c.select("user_id", *date_parts("t")).groupBy("yr", "mm", "dd").agg(sketch.cast("double").alias("active_users"))
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------

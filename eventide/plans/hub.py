@@ -44,7 +44,7 @@ def ingest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole seconds between each click's time and its arrival time."""
     c = hub_clicks(hub_events(spark, tables_dir))
     t = epoch_seconds(parse_click_ts("click_ts"))
-    c = c.where(t.isNotNull())
+    c = c.where(t.isNotNull() & F.col("user_id").isNotNull())
     return c.select("partition", "sequenceNumber", "click_ts", "enqueuedTime",
                     seconds_between(epoch_seconds("enqueuedTime"), t).alias("delay_seconds"))
 

@@ -37,7 +37,7 @@ def _paths(spark, name) -> jobs.StreamPaths:
     return jobs.StreamPaths(scratch_dir(spark, name))
 
 
-def event_ingest_job(spark: SparkSession, tables_dir: str, timeout_seconds: float | None = 600) -> DataFrame:
+def event_ingest_job(spark: SparkSession, tables_dir: str, timeout_seconds: float | None = None) -> DataFrame:
     p = _paths(spark, "event-ingest")
     jobs.event_ingest(_hub(spark, tables_dir), p["table"], p["checkpoint"], timeout_seconds)
     return spark.read.parquet(p["table"])
@@ -59,7 +59,7 @@ def stream_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(p["table"])
 
 
-def stream_bounded(spark: SparkSession, tables_dir: str, timeout_seconds: float = 600) -> DataFrame:
+def stream_bounded(spark: SparkSession, tables_dir: str, timeout_seconds: float | None = None) -> DataFrame:
     """Back-to-back micro-batches until the input present at start is drained."""
     p = _paths(spark, "bounded-run")
     q = jobs.copy_stream(_hub(spark, tables_dir), p["table"], p["checkpoint"], timeout_seconds)
@@ -78,7 +78,7 @@ def publish_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values published with no key to ``output_topic``; returns the topic's records."""
     p = _paths(spark, "topic-sink")
     jobs.relay_values(_topic(spark, tables_dir), OUTPUT_TOPIC, p["checkpoint"], fmt="parquet",
-                      path=p["topic"], trigger="available_now")
+                      path=p["topic"], until_drained=True)
     return spark.read.parquet(p["topic"]).select("key", "value", "topic")
 
 
@@ -90,7 +90,7 @@ def relay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The relay job; returns the messages found in the output topic."""
     p = _paths(spark, "topic-relay")
-    jobs.relay_job(_topic(spark, tables_dir), OUTPUT_TOPIC, p, fmt="parquet", trigger="available_now")
+    jobs.relay_job(_topic(spark, tables_dir), OUTPUT_TOPIC, p, fmt="parquet", until_drained=True)
     return jobs.read_batches(spark, p["topic"], "key binary, value binary, topic string")
 
 

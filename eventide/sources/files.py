@@ -37,14 +37,23 @@ def list_files(spark: SparkSession, directory: str, recursive: bool = False) ->
                 if recursive:
                     stack.append(st.getPath())
                 continue
-            name = st.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
             rows.append((st.getPath().toString(), int(st.getLen()),
                          dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)))
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def _not_read(listing: DataFrame, value: F.Column) -> DataFrame:
+    """Listed files that Spark's readers leave out: empty ones get ``value``, and those
+    whose names start with ``_`` or ``.``, which the readers never open, get null."""
+    hidden = F.element_at(F.split("path", "/"), -1).rlike("^[_.]")
+    return listing.where((F.col("length") == 0) | hidden).withColumn("content", F.when(F.col("length") == 0, value))
+
+
 def file_manifest(spark: SparkSession, directory: str, recursive: bool = False) -> DataFrame:
     """The landing manifest: every file with its size and modification time."""
     return list_files(spark, directory, recursive)
@@ -55,25 +64,26 @@ def _file_path_col() -> F.Column:
 
 
 def read_whole_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Each file as one text value with its ``path``; empty files give ``''``.
+    """Each file as one text value with its ``path``; empty files give ``''``, and files
+    named ``_*`` or ``.*``, which Spark cannot open, null.
 
     The text is unchanged: line breaks and a byte-order mark are kept.
     """
     listing = list_files(spark, directory)
     text = (spark.read.text(directory, wholetext=True)
             .select(_file_path_col().alias("path"), F.col("value")))
-    empty = listing.where(F.col("length") == 0).select("path", F.lit("").alias("value"))
-    return text.unionByName(empty)
+    return text.unionByName(_not_read(listing, F.lit("")).select("path", F.col("content").alias("value")))
 
 
 def read_binary_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Each file's bytes with ``path``, ``modificationTime`` and ``length``; empty files included."""
+    """Each file's bytes with ``path``, ``modificationTime`` and ``length``; empty files included.
+
+    Files named ``_*`` or ``.*``, which Spark cannot open, are listed with null content.
+    """
     listing = list_files(spark, directory)
     data = (spark.read.format("binaryFile").load(directory)
             .select("path", "modificationTime", "length", "content"))
-    empty = (listing.where(F.col("length") == 0)
-             .select("path", "modificationTime", "length", F.lit(b"").cast("binary").alias("content")))
-    return data.unionByName(empty)
+    return data.unionByName(_not_read(listing, F.lit(b"").cast("binary")))
 
 
 LINE_BREAK = r"\r\n|\r|\n"

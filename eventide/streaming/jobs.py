@@ -18,6 +18,7 @@ from eventide.operators.sessions import DEFAULT_RULES, SessionRules
 from eventide.plans.hub import decode_body, hub_clicks
 from eventide.plans.messages import accepted_records, parse_messages
 from eventide.plans.session_job import merge_clicks, read_partitioned
+from eventide.sources.files import path_exists
 from eventide.streaming.sinks import append_sink, nonempty_batches, run_bounded, topic_sink
 
 
@@ -36,10 +37,10 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(folder).drop("batch_id")
-    except Exception:
+    """What all batches wrote; an empty table if no batch has written yet."""
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).drop("batch_id")
 
 
 # --- ingest ---------------------------------------------------------------------
@@ -62,10 +63,10 @@ def copy_stream(stream: DataFrame, table: str, checkpoint: str, timeout_seconds:
 
 def relay_values(stream: DataFrame, topic: str, checkpoint: str, servers: str | None = None,
                  fmt: str = "kafka", path: str | None = None, trigger="1 second",
-                 timeout_seconds: float | None = None):
+                 timeout_seconds: float | None = None, until_drained: bool = False):
     """Copy every value to ``topic`` in micro-batches, dropping all other fields."""
     q = topic_sink(stream.select("value"), topic, checkpoint, servers, fmt, path, trigger)
-    return run_bounded(q, timeout_seconds)
+    return run_bounded(q, timeout_seconds, until_drained)
 
 
 def record_batches(stream: DataFrame, log_dir: str, checkpoint: str, trigger="available_now",
@@ -106,7 +107,8 @@ def track_offsets(stream: DataFrame, ranges_dir: str, checkpoint: str, trigger="
 
 
 def relay_job(stream: DataFrame, topic: str, paths: StreamPaths, servers: str | None = None,
-              fmt: str = "kafka", trigger="1 second", timeout_seconds: float | None = None):
+              fmt: str = "kafka", trigger="1 second", timeout_seconds: float | None = None,
+              until_drained: bool = False):
     """The topic relay: per non-empty batch, record its offset ranges, then
     publish its values (no key) to ``topic``; progress is checkpointed after
     each batch, so a restart resumes there.  Kafka output is at least once
@@ -115,6 +117,8 @@ def relay_job(stream: DataFrame, topic: str, paths: StreamPaths, servers: str |
 
     def action(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.isEmpty():
+            return
         write_batch(offset_ranges(batch), ranges_dir, batch_id)
         out = batch.selectExpr("CAST(NULL AS BINARY) AS key", "value", f"'{topic}' AS topic")
         if fmt == "kafka":
@@ -124,10 +128,9 @@ def relay_job(stream: DataFrame, topic: str, paths: StreamPaths, servers: str |
             write_batch(out, topic_dir, batch_id)
         batch.unpersist()
 
-    w = (stream.writeStream.foreachBatch(nonempty_batches(action))
-         .option("checkpointLocation", paths["checkpoint"]))
+    w = stream.writeStream.foreachBatch(action).option("checkpointLocation", paths["checkpoint"])
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
-    return run_bounded(w.start(), timeout_seconds)
+    return run_bounded(w.start(), timeout_seconds, until_drained)
 
 
 # --- typed records ----------------------------------------------------------------
@@ -141,7 +144,11 @@ def typed_record_stream(stream: DataFrame, paths: StreamPaths, trigger="availabl
     bad = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     q1 = append_sink(good, paths["records"], paths["records_checkpoint"], trigger=trigger)
     q2 = append_sink(bad, paths["quarantine"], paths["quarantine_checkpoint"], trigger=trigger)
-    run_bounded(q1, timeout_seconds)
+    try:
+        run_bounded(q1, timeout_seconds)
+    except BaseException:
+        q2.stop()
+        raise
     run_bounded(q2, timeout_seconds)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -51,14 +52,21 @@ def topic_sink(stream: DataFrame, topic: str, checkpoint: str, servers: str | No
     return _trigger(w, trigger).start()
 
 
-def run_bounded(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
-    """Wait until the query drains what was available (``availableNow``) or the
-    timeout in seconds ends, then stop it cleanly; progress stays checkpointed."""
+def run_bounded(query: StreamingQuery, timeout_seconds: float | None = None,
+                until_drained: bool = False) -> StreamingQuery:
+    """Wait until the query ends, or until the caller's timeout in seconds, and stop it cleanly.
+
+    An ``availableNow`` query ends by itself once its input is drained; one with a periodic
+    trigger runs on, unless ``until_drained`` stops it there.  Progress stays checkpointed.  A
+    timeout that cuts a run short gives a warning, as the output then holds a part of the input.
+    """
     try:
-        if timeout_seconds is None:
+        if until_drained:
+            query.processAllAvailable()
+        elif timeout_seconds is None:
             query.awaitTermination()
-        else:
-            query.awaitTermination(timeout_seconds)
+        elif not query.awaitTermination(timeout_seconds):
+            warnings.warn(f"stream stopped after {timeout_seconds} s with input left", RuntimeWarning, stacklevel=2)
     finally:
         if query.isActive:
             query.stop()
@@ -67,13 +75,6 @@ def run_bounded(query: StreamingQuery, timeout_seconds: float | None = None) ->
     return query
 
 
-def drain(query: StreamingQuery) -> StreamingQuery:
-    """Process everything available now, then stop."""
-    query.processAllAvailable()
-    query.stop()
-    return query
-
-
 def nonempty_batches(action: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a ``foreachBatch`` action so that it is not called for empty batches."""
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ local one and register it.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -37,6 +38,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             pass
         return root
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^]]*\])?", master):
+        raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
     root = tempfile.mkdtemp(prefix="eventide-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
