@@ -3,14 +3,15 @@
 The table-level queries read ``landing_files`` (one row per listed file, with
 its content).  :func:`run_landing_ingest` is the whole job over a real landing
 folder: it writes the accepted rows and the audit, then moves every file.
-Re-running it over the same files adds no rows: appends skip rows whose
-``(path, batch_key)`` is already stored, where the batch key is a hash of the
-file's path and bytes.
+Re-running it over the same files adds no rows: appends skip files whose batch key,
+a hash of path and bytes, is already stored.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators.landing import (REQUIRED_COLUMNS, accepted_rows, audit_rows, conform, data_rows,
                                         destinations, header_verdicts, long_values)
-from eventide.sources.files import _fs, read_binary_files
+from eventide.sources.files import _fs, path_exists, read_binary_files
 from eventide.sources.tables import read_table
-from eventide.workspace import materialize
+from eventide.workspace import materialize, scratch_dir
 
 LOAD_COLUMNS = ["id", "name", "email", "age", "salary", "note"]
 RECORD_TYPE = [("id", "bigint"), ("name", "string"), ("email", "string"), ("age", "int"), ("salary", "string")]
@@ -34,16 +35,18 @@ def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_verdicts(landing_files(spark, tables_dir))
 
 
-def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return destinations(header_verdicts(landing_files(spark, tables_dir)))
-
-
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit_rows(landing_files(spark, tables_dir))
+    """Append the outcome of every file to an audit table; returns the table."""
+    table = os.path.join(scratch_dir(spark, "audit"), "audit")
+    append_audit(landing_files(spark, tables_dir), table)
+    return spark.read.parquet(table).drop("batch_key")
 
 
 def load_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accepted_rows(landing_files(spark, tables_dir), LOAD_COLUMNS)
+    """Append the rows of accepted files to a success table; returns the table."""
+    table = os.path.join(scratch_dir(spark, "load"), "success")
+    append_accepted(landing_files(spark, tables_dir), table)
+    return spark.read.parquet(table).drop("batch_key")
 
 
 def delimited_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,35 +63,68 @@ def conformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the whole job -------------------------------------------------------------
 
 def with_batch_key(df: DataFrame, files: DataFrame) -> DataFrame:
-    keys = files.select("path", F.sha2(F.concat(F.col("path").cast("binary"), F.col("content")), 256)
-                        .alias("batch_key"))
+    content = F.coalesce("content", F.lit(b"").cast("binary"))
+    keys = files.select("path", F.sha2(F.concat(F.col("path").cast("binary"), content), 256).alias("batch_key"))
     return df.join(keys, "path", "inner")
 
 
-def append_new(df: DataFrame, target: str, keys: list[str]) -> DataFrame:
-    """Append the rows of ``df`` whose ``keys`` are not yet in ``target``."""
+def append_new(df: DataFrame, target: str) -> None:
+    """Append the rows of files that ``target`` does not hold yet.
+
+    An append is all or nothing, so one row of a file's batch key shows that all are there.
+    """
     spark = df.sparkSession
-    _, fs = _fs(spark, target)
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(jpath):
-        existing = spark.read.parquet(target).select(*keys).distinct()
-        df = df.join(existing, keys, "left_anti")
+    if path_exists(spark, target):
+        df = df.join(spark.read.parquet(target).select("batch_key").distinct(), "batch_key", "left_anti")
     df.write.mode("append").parquet(target)
-    return df
 
 
-def move_files(spark: SparkSession, routes: DataFrame, processed_dir: str, rejected_dir: str) -> int:
-    """Rename each routed file into its destination folder (metadata operations only)."""
-    jvm = spark.sparkContext._jvm
-    moved = 0
-    for row in routes.select("path", "destination").toLocalIterator():
-        src, fs = _fs(spark, row.path)
-        target_dir = processed_dir if row.destination == "processed" else rejected_dir
-        dst_dir = jvm.org.apache.hadoop.fs.Path(target_dir)
-        fs.mkdirs(dst_dir)
-        if fs.exists(src) and fs.rename(src, jvm.org.apache.hadoop.fs.Path(dst_dir, src.getName())):
-            moved += 1
-    return moved
+def append_accepted(files: DataFrame, table: str, required=REQUIRED_COLUMNS) -> None:
+    """Append the data rows of accepted files, bound by column name; a rerun adds nothing."""
+    append_new(with_batch_key(accepted_rows(files, LOAD_COLUMNS, required), files), table)
+
+
+def append_audit(files: DataFrame, table: str, required=REQUIRED_COLUMNS) -> None:
+    """Append one row per file with its outcome; a rerun adds nothing."""
+    append_new(with_batch_key(audit_rows(files, required), files), table)
+
+
+def move_files(spark: SparkSession, routes: DataFrame, processed_dir: str, rejected_dir: str, at_once: int = 16) -> int:
+    """Rename each routed file into its destination folder, several at a time.
+
+    A file whose name is taken there goes to a subfolder named after its batch key.  Raises if a
+    file could not be moved, so that none stays behind unnoticed.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for folder in (processed_dir, rejected_dir):
+        target, fs = _fs(spark, folder)
+        fs.mkdirs(target)
+
+    def move(row) -> bool:
+        source, fs = _fs(spark, row.path)
+        folder = path_of(processed_dir if row.destination == "processed" else rejected_dir)
+        target = path_of(folder, source.getName())
+        if fs.exists(target):
+            folder = path_of(folder, row.batch_key[:16])
+            fs.mkdirs(folder)
+            target = path_of(folder, source.getName())
+            if fs.exists(target):  # the same bytes under the same name, moved before
+                target = path_of(folder, f"{uuid.uuid4().hex[:8]}-{source.getName()}")
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {row.path} to {target}")
+        return True
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return sum(pool.map(move, routes.select("path", "destination", "batch_key").toLocalIterator()))
+
+
+def route_landing(spark: SparkSession, landing_dir: str, processed_dir: str, rejected_dir: str,
+                  required=REQUIRED_COLUMNS) -> DataFrame:
+    """Move every file of a landing folder by its header check; returns ``path, destination``."""
+    files = read_binary_files(spark, landing_dir).select("path", "content")
+    routes = materialize(with_batch_key(destinations(header_verdicts(files, required)), files))
+    move_files(spark, routes, processed_dir, rejected_dir)
+    return routes.drop("batch_key")
 
 
 @dataclass
@@ -109,14 +145,12 @@ def run_landing_ingest(spark: SparkSession, landing_dir: str, success_table: str
     files in place for a rerun that adds nothing twice.
     """
     files = read_binary_files(spark, landing_dir).select("path", "content").cache()
-    rows = with_batch_key(accepted_rows(files, LOAD_COLUMNS, required), files)
-    append_new(rows, success_table, ["path", "batch_key", "row_number"])
-    audit = materialize(with_batch_key(audit_rows(files, required), files))
-    append_new(audit, audit_table, ["path", "batch_key"])
-    routes = materialize(destinations(header_verdicts(files, required)))
+    append_accepted(files, success_table, required)
+    append_audit(files, audit_table, required)
+    routes = materialize(with_batch_key(destinations(header_verdicts(files, required)), files))
     moved = move_files(spark, routes, processed_dir, rejected_dir)
     files.unpersist()
-    this_run = spark.read.parquet(audit_table).join(audit.select("path", "batch_key"), ["path", "batch_key"])
+    this_run = spark.read.parquet(audit_table).join(routes.select("batch_key"), "batch_key", "left_semi")
     return LandingIngestOutput(this_run.select("path", "status", "missing", "n_rows"),
                                success_table, audit_table, moved)
 

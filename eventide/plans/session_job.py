@@ -2,14 +2,14 @@
 
 Dataset layout: Parquet under ``yr=/mm=/dd=`` folders holding
 ``user_id, session_id, click_ts, activity_time``; the partition values are the
-click's own UTC date.  Writes use the ``rebalance`` hint on the partition
-columns, so each task writes a few dates (heavy dates are split by adaptive
-execution) instead of one task writing every partition.
+click's own UTC date.  Writes deal the dates out to all tasks.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from eventide.operators.clicks import click_rejects, valid_clicks
 from eventide.operators.sessions import (DEFAULT_RULES, SessionRules, activity_seconds, expand_clicks,
                                          session_columns, sessionized_seconds)
 from eventide.sources.files import _fs
+from eventide.sources.files import path_exists as _exists
 from eventide.workspace import materialize
 
 PARTITION_COLUMNS = ["yr", "mm", "dd"]
@@ -28,8 +29,18 @@ DATASET_COLUMNS = ["user_id", "session_id", "click_ts", "activity_time", "yr", "
 
 def write_partitioned(df: DataFrame, target: str, partition_cols=PARTITION_COLUMNS) -> None:
     """Replace ``target`` with ``df`` as Parquet partitioned by ``partition_cols``."""
-    (df.hint("rebalance", *partition_cols)
-     .write.mode("overwrite").partitionBy(*partition_cols).parquet(target))
+    (dealt_by_date(df, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(target))
+
+
+def dealt_by_date(df: DataFrame, partition_cols=PARTITION_COLUMNS, pieces: int = 2) -> DataFrame:
+    """Rows dealt to tasks by date, each date in ``pieces`` parts.
+
+    The number of tasks is fixed, as adaptive execution would merge small ones into a
+    single writer of every date.
+    """
+    tasks = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    piece = F.pmod(F.xxhash64(*[c for c in df.columns if c not in partition_cols]), F.lit(pieces))
+    return df.repartition(tasks, *partition_cols, piece)
 
 
 def read_partitioned(spark: SparkSession, target: str, where: F.Column | None = None) -> DataFrame:
@@ -92,11 +103,6 @@ def run_session_job(raw: DataFrame, out_dir: str, rules: SessionRules = DEFAULT_
 
 # --- incremental merge -----------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def load_fingerprint(raw: DataFrame) -> DataFrame:
     """A one-row identity of a load: row count plus an order-free hash sum."""
     h = F.xxhash64(F.coalesce(F.col("click_ts"), F.lit("\u0000null")),
@@ -118,9 +124,13 @@ def merge_clicks(spark: SparkSession, dataset_dir: str, raw: DataFrame,
     Only users with new clicks are re-sessionized (their full history, since a
     late click can move later session starts and ids), and only the date
     partitions whose rows change are rewritten, with dynamic partition
-    overwrite.  Rejected rows are appended to ``_rejects``; each applied load
-    is recorded in ``_loads`` under ``load_id`` (by default a fingerprint of
+    overwrite.  Rejected rows go to a folder per load under ``_rejects``; each applied
+    load is recorded in ``_loads`` under ``load_id`` (by default a fingerprint of
     its rows), and a load already recorded changes nothing.
+
+    The changed partitions are first written whole to ``_staged``, and only then copied
+    over the dataset.  A run that stops in between is repeated with the same load: it finds the
+    staged partitions complete and copies them again, whatever the dataset holds by then.
     """
     ledger = os.path.join(dataset_dir, "_loads")
     rejects_dir = os.path.join(dataset_dir, "_rejects")
@@ -131,13 +141,39 @@ def merge_clicks(spark: SparkSession, dataset_dir: str, raw: DataFrame,
     if _exists(spark, ledger) and spark.read.parquet(ledger).join(fp, ["load_id"]).limit(1).count():
         return MergeOutput(read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS),
                            spark.createDataFrame([], "yr int, mm int, dd int"), False)
-    click_rejects(raw).write.mode("append").parquet(rejects_dir)
-    if not _exists(spark, sessions_dir):
-        write_partitioned(session_rows(raw, rules), sessions_dir)
-        fp.write.mode("append").parquet(ledger)
-        ds = read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS)
-        return MergeOutput(ds, ds.select(*PARTITION_COLUMNS).distinct(), True)
+    folder = f"load={_folder_name(fp.first().load_id)}"
+    staged = os.path.join(dataset_dir, "_staged", folder)
+    click_rejects(raw).write.mode("overwrite").parquet(os.path.join(rejects_dir, folder))
+    made_here = not _exists(spark, os.path.join(staged, "_SUCCESS"))
+    if made_here:
+        if _exists(spark, sessions_dir):
+            _stage_changes(spark, sessions_dir, raw, rules, staged)
+        else:
+            session_rows(raw, rules).write.mode("overwrite").parquet(staged)
+    replacement = spark.read.parquet(staged)
+    (dealt_by_date(replacement).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(sessions_dir))
+    changed = materialize(replacement.select(*PARTITION_COLUMNS).distinct())
+    record_load(fp, ledger)
+    if made_here:
+        path, fs = _fs(spark, staged)
+        fs.delete(path, True)
+    return MergeOutput(read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS), changed, True)
+
+
+def record_load(load: DataFrame, ledger: str) -> None:
+    """Note that a load is applied; from here on it changes nothing."""
+    load.write.mode("append").parquet(ledger)
+
 
+def _folder_name(load_id: str) -> str:
+    """A load id as part of a folder name; ids that hold other characters are told apart by a checksum."""
+    plain = re.sub(r"[^0-9A-Za-z._-]", "-", load_id)
+    return plain if plain == load_id else f"{plain}-{zlib.crc32(load_id.encode()):08x}"
+
+
+def _stage_changes(spark: SparkSession, sessions_dir: str, raw: DataFrame, rules: SessionRules, staged: str) -> None:
+    """Write every date partition that the load changes, as it is to be afterwards."""
     old = read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS)
     new_valid = valid_clicks(raw).select("user_id", "click_ts")
     users = new_valid.select("user_id").distinct()
@@ -153,13 +189,7 @@ def merge_clicks(spark: SparkSession, dataset_dir: str, raw: DataFrame,
     keep_old = (old.join(changed, PARTITION_COLUMNS, "left_semi")
                 .join(users, "user_id", "left_anti"))
     new_parts = recomputed.join(changed, PARTITION_COLUMNS, "left_semi")
-    # Materialize before writing: the target is overwritten while it is also
-    # an input of this plan.
-    replacement = materialize(keep_old.unionByName(new_parts.select(*DATASET_COLUMNS)))
-    (replacement.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(sessions_dir))
-    fp.write.mode("append").parquet(ledger)
-    return MergeOutput(read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS), changed, True)
+    keep_old.unionByName(new_parts.select(*DATASET_COLUMNS)).write.mode("overwrite").parquet(staged)
 
 
 # --- table-level queries --------------------------------------------------------

@@ -118,6 +118,13 @@ def typed_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(p["records"])
 
 
+def stream_session_watermark(spark: SparkSession, tables_dir: str, lateness: str = "2 days") -> DataFrame:
+    """Closed sessions of the event stream; those still open when it is drained are not in the result."""
+    p = _paths(spark, "closed-sessions")
+    jobs.copy_stream(jobs.closed_sessions(_hub(spark, tables_dir), lateness=lateness), p["table"], p["checkpoint"])
+    return spark.read.parquet(p["table"])
+
+
 def _session_stream(spark, tables_dir):
     p = _paths(spark, "stream-sessions")
     jobs.session_stream(_hub(spark, tables_dir), p["dataset"], p["checkpoint"], DEFAULT_RULES)

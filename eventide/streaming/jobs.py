@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import parse_click_ts
 from eventide.operators.sessions import DEFAULT_RULES, SessionRules
 from eventide.plans.hub import decode_body, hub_clicks
 from eventide.plans.messages import accepted_records, parse_messages
@@ -152,6 +153,23 @@ def typed_record_stream(stream: DataFrame, paths: StreamPaths, trigger="availabl
     run_bounded(q2, timeout_seconds)
 
 
+# --- sessions with bounded state ----------------------------------------------------
+
+def closed_sessions(stream: DataFrame, gap_seconds: int = 3600, lateness: str = "2 days") -> DataFrame:
+    """Sessions of a click stream, each emitted once, when it can no longer change.
+
+    A session is a run of a user's clicks without an idle gap of ``gap_seconds``; a maximum
+    duration is not applied.  The watermark trails the latest click time seen by ``lateness``.  A
+    session closes once the watermark passes its last click by the gap, and clicks older than the
+    watermark are dropped, so the state holds only users active within that time.
+    """
+    clicks = hub_clicks(stream).select("user_id", parse_click_ts("click_ts").alias("ts")).where("user_id is not null and ts is not null")
+    window = F.session_window("ts", f"{gap_seconds} seconds")
+    closed = clicks.withWatermark("ts", lateness).groupBy("user_id", window).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_clicks"))
+    return closed.drop("session_window")
+
+
 # --- sessions maintained from a stream --------------------------------------------
 
 def session_stream(stream: DataFrame, dataset_dir: str, checkpoint: str,
