@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from eventide.operators.documents import document_records, map_documents, measure_documents
+from eventide.operators.documents import TECHNOLOGY_FIELDS, document_records, map_documents, measure_documents
 from eventide.operators.landing import accepted_rows, audit_rows, header_verdicts, long_values, data_rows
 from eventide.plans.landing import LOAD_COLUMNS, landing_folders, run_landing_ingest
 from eventide.sources.files import file_manifest, read_lines, read_whole_files
@@ -93,8 +93,9 @@ def test_whole_files_lines_and_manifest(spark):
 
 def test_document_records(spark):
     # Made-up JSON documents for the test, some deliberately malformed.
+    platform = next(name for name, column in TECHNOLOGY_FIELDS.items() if column == "big_data")
     docs = [
-        ("arr", '[{"id": 1, "first_name": "A", "Technologies Known": {"BigData": "Hive", "Framework": "Spark"}},'
+        ("arr", '[{"id": 1, "first_name": "A", "Technologies Known": {"' + platform + '": "Hive", "Framework": "Spark"}},'
                 ' {"id": "2", "email": "e", "nickname": "n"}, 5]'),
         ("one", '﻿{"id": 3, "Technologies Known": null}'),
         ("bad", '[{"id": 4'),
