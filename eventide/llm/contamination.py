@@ -150,8 +150,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WI
     return judged(matches(docs, benchmark, window=window, keep=columns)).where("not contaminated").select(*columns)
 
 
-def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contaminated_documents(spark: SparkSession, tables_dir: str, window: int = WINDOW) -> DataFrame:
     """Per document: how many of its words repeat benchmark items, which items, and the verdict."""
-    found = judged(matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")))
+    found = judged(matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=window))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), "contaminated", "spans")

@@ -38,12 +38,11 @@ def test_invented_rows(spark, tmp_path, monkeypatch):
             (7, "w " * 60 + "x"), (8, "four five"), (9, "one two three four"), (10, "y")]
     spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as spans", "'q' as items").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    monkeypatch.setattr(contamination.matches, "__defaults__", ("text", 4, ("doc_id",)))
-    found = {r[0]: tuple(r)[1:6] for r in contamination.contaminated_documents(spark, str(tmp_path)).collect()}
+    found = {r[0]: tuple(r)[1:6] for r in contamination.contaminated_documents(spark, str(tmp_path), window=4).collect()}
     assert found == brute_force(docs, items, 4)
     blocks = contamination.benchmark_blocks
     monkeypatch.setattr(contamination, "benchmark_blocks", lambda b: blocks(b, limit=20))
-    assert {r[0]: tuple(r)[1:6] for r in contamination.contaminated_documents(spark, str(tmp_path)).collect()} == found
+    assert {r[0]: tuple(r)[1:6] for r in contamination.contaminated_documents(spark, str(tmp_path), window=4).collect()} == found
 
 
 def test_empty_tables(spark):
