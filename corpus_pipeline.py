@@ -44,9 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids, and whether they decode to the same text."""
-    vocabulary = bpe.default_vocabulary()
-    back = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, to="__decoded")
-    return back.withColumn("lossless", F.col("__decoded") == F.coalesce("text", F.lit(""))).drop("__decoded")
+    return bpe.encode(docs, bpe.default_vocabulary())
 
 
 STAGES = [

@@ -19,6 +19,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 BLOCK = 1 << 16
 LONG_PIECE = 256
 REMEMBERED = 200_000
+SLICE = 256
 
 
 def byte_symbols() -> dict[str, int]:
@@ -163,29 +165,38 @@ def default_vocabulary() -> str:
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "tokens") -> DataFrame:
-    """Add the token ids of `text` as the array column `to`, replacing a column of that name.
+    """Add the token ids of `text` as the array column `to`, and `lossless`: they decode to the same text.
 
-    `vocabulary` is a file that every executor can open under the same path.
+    Columns of these names are replaced. `vocabulary` is a file that every executor can open under
+    the same path.
     """
-    return _mapped(docs, vocabulary, text, to, pa.list_(pa.int32()), T.ArrayType(T.IntegerType()),
-                   lambda bpe, value: [i for ids in bpe.encode(value or "") for i in ids])
+
+    def values(bpe: Bpe, value: str | None) -> tuple[np.ndarray, bool]:
+        ids = array("I")
+        for block in bpe.encode(value or ""):
+            ids.extend(block)
+        return np.frombuffer(ids, np.uint32).astype(np.int32), "".join(bpe.decode([ids])) == (value or "")
+
+    return _mapped(docs, vocabulary, text, {to: (pa.list_(pa.int32()), T.ArrayType(T.IntegerType())), "lossless": (pa.bool_(), T.BooleanType())}, values)
 
 
 def decode(docs: DataFrame, vocabulary: str, tokens: str = "tokens", to: str = "text") -> DataFrame:
     """Add the text of the id array `tokens` as column `to`; a null array gives an empty text."""
-    return _mapped(docs, vocabulary, tokens, to, pa.string(), T.StringType(),
-                   lambda bpe, value: "".join(bpe.decode([value or []])))
+    return _mapped(docs, vocabulary, tokens, {to: (pa.string(), T.StringType())}, lambda bpe, value: ("".join(bpe.decode([value or []])),))
 
 
-def _mapped(docs: DataFrame, vocabulary: str, source: str, to: str, kind: pa.DataType, spark_kind: T.DataType, value_of) -> DataFrame:
-    kept = [f for f in docs.schema.fields if f.name != to]
-    schema = T.StructType([*kept, T.StructField(to, spark_kind)])
+def _mapped(docs: DataFrame, vocabulary: str, source: str, made: dict[str, tuple[pa.DataType, T.DataType]], values) -> DataFrame:
+    kept = [f for f in docs.schema.fields if f.name not in made]
+    schema = T.StructType([*kept, *(T.StructField(name, kind) for name, (_, kind) in made.items())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Bpe(vocabulary)
-        for batch in batches:
-            made = pa.array([value_of(bpe, v) for v in batch.column(source).to_pylist()], kind)
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), made], [*(f.name for f in kept), to])
+        for whole in batches:
+            for at in range(0, len(whole), SLICE):
+                batch = whole.slice(at, SLICE)
+                columns = zip(*(values(bpe, v.as_py()) for v in batch.column(source)))
+                arrays = [pa.array(c, kind) for c, (kind, _) in zip(columns, made.values())]
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *arrays], schema.names)
 
     return docs.mapInArrow(run, schema)
 

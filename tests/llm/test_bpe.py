@@ -29,7 +29,7 @@ def test_stream_equals_library(library):
 def test_columns_round_trip_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "two words", "x"), (1, "two words", "x"), (None, None, "y"), (3, "", None)], "doc_id long, text string, tokens string")
     coded = encode(docs, default_vocabulary())
-    assert coded.columns == ["doc_id", "text", "tokens"]
+    assert coded.columns == ["doc_id", "text", "tokens", "lossless"] and coded.where("lossless").count() == 4
     back = decode(coded, default_vocabulary(), to="again").orderBy("doc_id").collect()
     assert [(r.text, r.again) for r in back] == [(None, ""), ("two words", "two words"), ("two words", "two words"), ("", "")]
     assert encode(docs.limit(0), default_vocabulary()).count() == 0
