@@ -31,3 +31,14 @@ def test_whole_table(spark, odd_dir):
         texts = [" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in blocks]
         assert found[page.page_id].text == "\n".join(t for t in texts if t)
         assert found[page.page_id].n_chars == len(found[page.page_id].text)
+
+
+LONG = "One two three, four five six; seven, eight. " * 9
+
+
+def test_labels_alone_drop_no_article():
+    page = "<div class='{}'><{}><header class='entry-header'><h1>Head</h1></header><p>" + LONG + "</p></{}></div><div class=sidebar>Other things.</div>"
+    for label in ("content no-sidebar", "widget", "page has-sidebar"):
+        for tag in ("article", "div"):
+            assert main_text(page.format(label, tag, tag)) == "Head\n" + LONG.strip()
+    assert main_text(f"<form id=aspnet><div><p>{LONG}</div></form>") == LONG.strip()
