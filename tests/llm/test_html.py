@@ -42,3 +42,9 @@ def test_labels_alone_drop_no_article():
         for tag in ("article", "div"):
             assert main_text(page.format(label, tag, tag)) == "Head\n" + LONG.strip()
     assert main_text(f"<form id=aspnet><div><p>{LONG}</div></form>") == LONG.strip()
+
+
+def test_teaser_in_an_article_element_does_not_replace_the_body():
+    page = f"<div class=text><h1>Head</h1><p>{LONG}</p><p>Short.</p></div><article><p>More to read.</p></article>"
+    assert main_text(page).startswith(f"Head\n{LONG.strip()}\nShort.")
+    assert main_text(f"<article><p>{LONG}</p></article><div><span>Imprint</span></div>") == LONG.strip()
