@@ -48,3 +48,11 @@ def test_teaser_in_an_article_element_does_not_replace_the_body():
     page = f"<div class=text><h1>Head</h1><p>{LONG}</p><p>Short.</p></div><article><p>More to read.</p></article>"
     assert main_text(page).startswith(f"Head\n{LONG.strip()}\nShort.")
     assert main_text(f"<article><p>{LONG}</p></article><div><span>Imprint</span></div>") == LONG.strip()
+
+
+def test_short_lists_quotes_and_tables_stay_in_long_articles():
+    items = "<ul>" + "<li>A list item of some length</li>" * 5 + "</ul><blockquote><p>Quoted</p></blockquote><table><tr><td>Cell</table>"
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>"
+    for n in (1, 10, 200):
+        text = main_text(f"<body>{menu}<div>{f'<p>{LONG}</p>' * n}{items}<p>{LONG}</p>{items}</div>{menu}")
+        assert text.count("A list item") == 10 and text.count("Quoted") == text.count("Cell") == 2 and "Home" not in text
