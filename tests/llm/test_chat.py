@@ -1,5 +1,8 @@
 """Speakers recovered from markers, from their absence and from wrong ones."""
 
+import numpy as np
+
+from eventide.llm import chat
 from eventide.llm.chat import canonical, chat_turns, line_forms
 
 # Invented chats in the styles that transcripts come in.
@@ -38,3 +41,14 @@ def test_whole_table(spark, odd_dir):
     before = spark.read.parquet(f"{odd_dir}/conversations.parquet")
     after = chat_turns(spark, odd_dir)
     assert after.where("part = 0").count() == before.count()
+
+
+def test_cuts_do_not_change_speakers(spark, monkeypatch):
+    # An invented chat without markers after its first line: only the order tells who speaks.
+    rows = [(c, t, "user" if t == 0 else None, "Same line.") for c in (1, None) for t in range(41)] + [(1, None, "system", "Be brief.")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    even = np.log(np.full((len(chat.ROLES), 2 * chat.LENGTHS), 1 / (2 * chat.LENGTHS)))
+    whole = sorted(map(str, canonical(turns, even).collect()))
+    monkeypatch.setattr(chat, "SECTION", 7)
+    assert sorted(map(str, canonical(turns, even).collect())) == whole
+    assert all(("assistant" if r.turn % 2 else "user") == r.role for r in canonical(turns, even).where("turn is not null").collect())
