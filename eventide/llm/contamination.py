@@ -5,7 +5,8 @@ words of a shorter item. Each task builds a suffix array over a shard of documen
 every test suffix in it by binary search, which yields all places where it stands verbatim.
 Suffixes of the documents that begin like no test suffix are left out of the array beforehand.
 
-The benchmark reaches the tasks in blocks of bounded size, each with a pass over the documents.
+The benchmark reaches the tasks in blocks of bounded size. Where there are several, a task takes a group
+of documents and loads one block after the other for it, so every document gives one row.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from eventide.sources.tables import read_table
 WINDOW = 13
 BLOCK_BYTES = 16 << 20
 SHARD = 512
+GROUP_BYTES = 32 << 20
 OPENING = 3
 FOUND = "n_words long, spans array<struct<first: int, last: int>>, items array<string>"
 
@@ -85,35 +88,68 @@ def matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: i
     """Where each document repeats benchmark items verbatim.
 
     Returns the `keep` columns, n_words, `spans` (first and last word of every matched stretch,
-    from 0) and `items` (ids of the items with a window in the document, as text). With more than
-    one benchmark block, a row's results are merged by the `keep` columns, which must then tell
-    documents apart. Null and empty texts have no words; items without text or id match nothing.
+    from 0) and `items` (ids of the items with a window in the document, as text), one row for each
+    row of `docs`. Null and empty texts have no words; items without text or id match nothing.
     """
     source = docs.select(*keep, F.col(text).alias("__text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields if f.name != "__text") + ", " + FOUND
-
-    def scan(block: pa.Table) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tests, coder = ItemSuffixes(block, window), WordCoder(folded_table())
-            for whole in batches:
-                for at in range(0, len(whole), SHARD):
-                    batch = whole.slice(at, SHARD)
-                    spans, items, counts = _shard(tests, coder, batch.column("__text"))
-                    yield pa.RecordBatch.from_arrays(
-                        [*(batch.column(k) for k in keep), pa.array(counts, pa.int64()),
-                         pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), pa.array(items, pa.list_(pa.string()))],
-                        [*keep, "n_words", "spans", "items"])
-
-        return source.mapInArrow(run, schema)
-
-    found = [scan(block) for block in benchmark_blocks(benchmark)]
-    if len(found) == 1:
-        return found[0]
-    merged = found[0]
-    for more in found[1:]:
-        merged = merged.unionAll(more)
-    return (merged.groupBy(*keep).agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                                      F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")))
+    blocks = [docs.sparkSession.sparkContext.broadcast(block) for block in benchmark_blocks(benchmark)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, loaded, tests = WordCoder(folded_table()), None, None
+        for group in _groups(batches, GROUP_BYTES if len(blocks) > 1 else 0):
+            found: list[list[tuple]] = [[] for _ in group]
+            for number, block in enumerate(blocks):
+                if loaded != number:
+                    tests = None  # frees the block before
+                    loaded, tests = number, ItemSuffixes(_value(block), window)
+                for results, batch in zip(found, group):
+                    results.append(_shard(tests, coder, batch.column("__text")))
+                    if len(results) > 1:
+                        results[:] = [_merged(*results)]
+            for [(spans, items, counts)], batch in zip(found, group):
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k) for k in keep), pa.array(counts, pa.int64()),
+                     pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), pa.array(items, pa.list_(pa.string()))],
+                    [*keep, "n_words", "spans", "items"])
+
+    return source.mapInArrow(run, schema)
+
+
+def _value(block: Broadcast) -> pa.Table:
+    """A block's table, read from the worker's disk and not kept in memory by the broadcast."""
+    table = block.value
+    if getattr(block, "_path", None):
+        vars(block).pop("_value", None)
+    return table
+
+
+def _groups(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Shards of documents, together as many as hold about `limit` bytes, but one at least."""
+    group, size = [], 0
+    for whole in batches:
+        for at in range(0, len(whole), SHARD):
+            group.append(whole.slice(at, SHARD))
+            size += group[-1].nbytes
+            if size >= limit:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
+def _merged(one: tuple, other: tuple) -> tuple[list, list, np.ndarray]:
+    """Results of the same documents for two blocks as those of one: stretches that overlap or touch are joined."""
+    spans = []
+    for both in map(list.__add__, one[0], other[0]):
+        joined: list[dict[str, int]] = []
+        for span in sorted(both, key=lambda s: s["first"]):
+            if joined and span["first"] <= joined[-1]["last"] + 1:
+                joined[-1] = {"first": joined[-1]["first"], "last": max(joined[-1]["last"], span["last"])}
+            else:
+                joined.append(span)
+        spans.append(joined)
+    return spans, [sorted({*a, *b}) for a, b in zip(one[1], other[1])], one[2]
 
 
 def _shard(tests: ItemSuffixes, coder: WordCoder, texts: pa.Array) -> tuple[list, list, np.ndarray]:

@@ -45,6 +45,15 @@ def test_invented_rows(spark, tmp_path, monkeypatch):
     assert {r[0]: tuple(r)[1:6] for r in contamination.contaminated_documents(spark, str(tmp_path), window=4).collect()} == found
 
 
+def test_rows_without_an_id_of_their_own_stay_apart(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, "a b c d e"), (None, "x y"), (1, "c d e f"), (1, "q r s"), (1, "q r s")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(["a b c", "b c d", "d e", "q r", "r s", "f"])], "item_id long, text string")
+    whole = sorted(map(str, contamination.matches(docs, items, window=3).collect()))
+    blocks = contamination.benchmark_blocks
+    monkeypatch.setattr(contamination, "benchmark_blocks", lambda b: blocks(b, limit=4))
+    assert sorted(map(str, contamination.matches(docs, items, window=3).collect())) == whole and len(whole) == 5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "c d")], "doc_id long, text string")
     items = spark.createDataFrame([(None, "a b"), (1, None)], "item_id long, text string")
