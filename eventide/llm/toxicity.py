@@ -24,12 +24,13 @@ from eventide.sources.tables import read_table
 
 # What each look-alike character may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-# Single letters with a gap between each two; a look-alike before a letter; a letter three times or more.
+# Single letters with a gap between each two; a word with a look-alike next to a letter; a letter three times or more.
 DISGUISED = re.compile(
     r"(?<!\w)[^\W\d_](?:[ .\-_*][^\W\d_](?!\w)){3,}"
-    r"|(?<![\w@$!|+])(?=[\w@$!|+]*[0134578@$!|+][^\W\d_])[\w@$!|+]{3,24}(?![\w@$!|+])"
+    r"|(?<![\w@$!|+])(?=[\w@$!|+]*(?:[01345789@$!|+][^\W\d_]|[^\W\d_][01345789@$!|+]))[\w@$!|+]{3,}"
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
-LONGEST = 40
+REMEMBERED = 1 << 16
+NEW_WORD = 2.0
 SYMBOLS = 28
 ORDER = 4
 SUBSTITUTED = 1.0
@@ -82,33 +83,57 @@ class LetterModel:
         pair = (shape.sum((0, 1)) + 5 * single) / (shape.sum((0, 1, 3))[:, None] + 5)
         triple = (shape.sum(0) + 5 * pair) / (shape.sum((0, 3))[:, :, None] + 5)
         self.cost = -np.log((shape + 5 * triple) / (shape.sum(3, keepdims=True) + 5)).astype(np.float32).ravel()
+        self.known: dict[str, str] = {}
 
     def __call__(self, disguised: str) -> str:
-        """Viterbi over the lattice; a state is the last three symbols."""
-        best: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+        """The most likely reading. Those of short stretches are remembered, as many come again and again."""
+        read = self.known.get(disguised)
+        if read is None:
+            read = self.decode(disguised)
+            if len(disguised) <= 24 and len(self.known) < REMEMBERED:
+                self.known[disguised] = read
+        return read
+
+    def decode(self, disguised: str) -> str:
+        """Viterbi over the lattice; a state is the last three symbols, with a link to the letters before."""
+        best: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}
+        settled: list[str] = []
         for options in lattice(disguised):
-            following: dict[tuple[int, int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int, int], tuple[float, tuple]] = {}
             for state, (cost, read) in best.items():
                 for letters, extra in options:
                     now, total = state, cost + extra
                     for letter in letters:
-                        symbol = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                        symbol = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
                         total += float(self.cost[((now[0] * SYMBOLS + now[1]) * SYMBOLS + now[2]) * SYMBOLS + symbol])
                         now = (now[1], now[2], symbol)
                     if now not in following or total < following[now][0]:
-                        following[now] = (total, read + letters)
+                        following[now] = (total, (read, letters))
             best = following
-        ends = ((cost + float(self.cost[((s[0] * SYMBOLS + s[1]) * SYMBOLS + s[2]) * SYMBOLS]), read) for s, (cost, read) in best.items())
-        return min(ends)[1]
+            if len(best) == 1:  # all readings agree so far
+                [(state, (cost, read))] = best.items()
+                settled.append(spelled(read))
+                best = {state: (cost, ())}
+        ends = ((cost + float(self.cost[((s[0] * SYMBOLS + s[1]) * SYMBOLS + s[2]) * SYMBOLS]), i, read) for i, (s, (cost, read)) in enumerate(best.items()))
+        return "".join(settled) + spelled(min(ends)[2])
 
     def restore(self, texts: list[str]) -> list[str]:
         """The texts in lower case with every disguised stretch replaced by its most likely reading."""
         texts = [t.lower() for t in texts]
         for i in suspects(texts):
-            texts[i] = DISGUISED.sub(lambda found: self(found[0]) if len(found[0]) <= LONGEST else found[0], texts[i])
+            texts[i] = DISGUISED.sub(lambda found: self(found[0]), texts[i])
         return texts
 
 
+def spelled(read: tuple) -> str:
+    """The letters along a chain of links, first ones first."""
+    parts = []
+    while read:
+        read, letters = read
+        parts.append(letters)
+    return "".join(reversed(parts))
+
+
 def suspects(texts: list[str]) -> list[int]:
     """Which lower-case texts hold what every disguised stretch has, looked up for all bytes at once."""
     data = np.frombuffer("\0\0".join([*texts, "\0" * 8]).encode(), np.uint8)
@@ -118,7 +143,7 @@ def suspects(texts: list[str]) -> list[int]:
     lookalike[[ord(c) for c in LOOKALIKES]] = True
     letter, lookalike = letter[data], lookalike[data]
     n = len(data) - 8
-    found = lookalike[:n] & letter[1 : n + 1]
+    found = lookalike[:n] & letter[1 : n + 1] | letter[:n] & lookalike[1 : n + 1]
     found |= letter[:n] & (data[:n] == data[1 : n + 1]) & (data[:n] == data[2 : n + 2])
     single = letter[1:-1] & ~letter[:-2] & ~letter[2:]
     found |= single[:n] & single[2 : n + 2] & single[4 : n + 4]
@@ -128,10 +153,13 @@ def suspects(texts: list[str]) -> list[int]:
 
 
 def lattice(disguised: str) -> list[list[tuple[str, float]]]:
-    """Per run of one character, the letters it may stand for and the cost of that reading."""
+    """Per run of one character, the letters it may stand for and the cost of that reading.
+
+    Between letters that stand apart, a new word may begin. Exclamation marks at the end may be just that.
+    """
     spaced = re.fullmatch(r"\w(?:\W\w|_\w)+", disguised)
     if spaced:
-        disguised = disguised[::2]
+        return [[(x, 0.0), (" " + x, NEW_WORD)] if i else [(x, 0.0)] for i, x in enumerate(disguised[::2])]
     steps = []
     for run in re.finditer(r"(.)\1*", disguised):
         letter, length = run[1], len(run[0])
@@ -139,7 +167,7 @@ def lattice(disguised: str) -> list[list[tuple[str, float]]]:
             steps.append([(letter, 0.0)] if length == 1 else [(letter * 2, 0.0), (letter, 0.0 if length > 2 else 3.0)])
         else:
             read = [(x, SUBSTITUTED) for x in LOOKALIKES.get(letter, "")]
-            steps.append(read + [(x * 2, SUBSTITUTED) for x, _ in read if length > 1] + [("", 4.0 if read else 0.0)])
+            steps.append(read + [(x * 2, SUBSTITUTED) for x, _ in read if length > 1] + [("", 4.0 if read and not (letter == "!" and run.end() == len(disguised)) else 0.0)])
     return steps
 
 

@@ -18,6 +18,15 @@ def test_disguised_words_are_restored(letters):
         "you idiot", "stupid thing", "stupid", "stupid loser", "plain text", "", "moron"]
 
 
+def test_long_disguises_and_lookalikes_at_the_end_are_restored(letters):
+    # Made-up disguises, longer than any word or with look-alikes only at the end.
+    assert letters.restore(["an idi07 here", "idi" + "o" * 50 + "t", "idiot!", "x" * 30 + "_1d10t"])[:3] == ["an idiot here", "idiot", "idiot"]
+    spaced = letters.restore([" ".join("theidiotandthestupidmoronofthat")])[0]
+    assert spaced.replace(" ", "") == "theidiotandthestupidmoronofthat" and {"idiot", "moron"} <= set(spaced.split())
+    assert len(letters.restore(["a b " * 50_000])[0].replace(" ", "")) == 100_000
+    assert "9" not in letters.restore(["a 9reat deal, bi99er"])[0]
+
+
 def test_disguise_does_not_change_the_score(spark, data_root, letters):
     tables = [spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels")]
     model = model_of(*tables)
