@@ -3,9 +3,8 @@
 Every window start that may repeat becomes a suffix of `length` words, written as three
 symbols (hashes of its first tenth or so, its middle and its end). Suffixes are dealt out by their first
 symbol and sorted, which puts the leaves of each subtree next to each other; a task walks them
-in order and never holds more than one batch. The symbols that two neighbours share give the
-depth of the node that joins them. Where a whole suffix is shared, the node is a repeat of at
-least `length` words, and every leaf but the one in the smallest document is a later copy.
+in order and never holds more than one batch. Where neighbours share all symbols, they are a
+repeat of at least `length` words, and every leaf but the one in the smallest document is a later copy.
 
 A subtree that many documents share is split by document. Each part settles its own later
 copies and passes on its first leaf, and a second, small walk settles those.
