@@ -8,35 +8,35 @@ For one user's click times ``t[0] <= t[1] <= ...`` in whole seconds::
     activity_time[i] = 0 if d[i] > gap else d[i]
     session_id = md5(start as yyyy-MM-ddTHH:mm:ss.000Z, then the user id)
 
-The gap rule is a window computation.  The cap rule is sequential: each start
+The gap rule looks back one click. The cap rule is sequential: each start
 depends on the previous one, and the cap restarts at the click that crosses it
 rather than on a fixed grid.  The plan keeps every step parallel:
 
 1. Collapse repeated clicks into distinct ``(user, second)`` rows with a count
    (map-side combined), so a heavy user costs at most one row per second.
-2. Per user, find each second's previous second, its *burst* (run with no idle
-   gap) and the burst's first second ``head`` with skew-safe bucketed scans
-   (:mod:`eventide.operators.ordered`).
-3. Every click less than ``cap`` after its head belongs to the head's session.
-   Only the rest of long bursts needs the cap chain; for those, each
-   ``(user, burst, day)`` chunk summarises how its exit state depends on its
-   entry state (a small step table, computed with numpy inside
-   ``applyInPandas``), one pass per burst composes the tables day by day, and a
-   last per-chunk pass labels the clicks.  No task ever holds more than one day
-   of one user's distinct seconds, and the per-burst pass holds only tables.
+2. Deal the seconds by ``(user, chunk)``, a chunk being a day or one cap.  Each
+   chunk is summed up as a step function: when the session carried into it ends,
+   and when the one carried out of it ends in turn.
+3. One ordered pass over these summaries follows every user from chunk to chunk
+   and notes what is carried in.  It holds one chunk's summary at a time.
+4. With that note beside them, the seconds of each chunk are labelled.
+
+Steps 2 and 4 work on all chunks of a batch at once with array operations; no task
+needs more than one chunk of one user's distinct seconds in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import seconds_to_timestamp, session_id, session_key
-from eventide.workspace import materialize
 from eventide.operators.ordered import (DAY_SECONDS, compact_seconds, with_bucket,
                                         with_previous, with_running)
 
@@ -79,7 +79,7 @@ def click_timeline(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,
     ``d`` is ``t - prev`` (0 for the first), ``head`` is the first second of
     the burst and ``burst`` numbers the bursts from 0.
     """
-    secs = materialize(previous_seconds(clicks, key, t))
+    secs = previous_seconds(clicks, key, t)
     opens = F.col("prev").isNull() | (F.col("d") >= F.lit(rules.gap))
     return with_running(secs, key, t, [
         ("head", F.when(opens, F.col(t)), "max"),
@@ -87,162 +87,180 @@ def click_timeline(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,
     ])
 
 
-
-# --- the cap chain inside long bursts -----------------------------------------
-
-def _chain_last(o: np.ndarray, starts: np.ndarray, cap: int) -> np.ndarray:
-    """For each start index, the index of the last session start it leads to."""
-    n = len(o)
-    last = starts.copy()
-    cur = starts.copy()
-    active = cur < n
-    while active.any():
-        nxt = np.searchsorted(o, o[cur[active]] + cap, side="left")
-        idx = np.flatnonzero(active)
-        cur[idx] = nxt
-        moved = nxt < n
-        last[idx[moved]] = nxt[moved]
-        active[idx[~moved]] = False
-    return last
-
-
-def _chain_all(o: np.ndarray, first: int, cap: int) -> list[int]:
-    """All session start indices reached from ``first`` within one chunk."""
-    out = []
-    p = first
-    n = len(o)
-    while p < n:
-        out.append(p)
-        p = int(np.searchsorted(o, o[p] + cap, side="left"))
-    return out
-
-
-def _first_start(cand_o: np.ndarray, forced_idx: int, n: int, u: int) -> int:
-    """Index of the chunk's first session start for entry state ``u`` (n: none)."""
-    j = int(np.searchsorted(cand_o, u, side="left"))
-    if j < len(cand_o):
-        return j
-    return forced_idx if forced_idx < n else n
-
-
-def _transfer_tables(rules: SessionRules, key: str):
-    cap, width = rules.cap, rules.chunk_seconds
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        chunk = int(pdf["chunk"].iloc[0])
-        o = pdf["t"].to_numpy(np.int64) - chunk * width
-        forced = pdf["forced"].to_numpy(bool)
-        n = len(o)
-        forced_idx = int(np.argmax(forced)) if forced.any() else n
-        # Entry state u in [0, cap): a click at offset >= u crosses the cap of
-        # the session carried in.  Piece j covers u in (o[j-1], o[j]].
-        pieces = min(forced_idx, n, 1 + int(np.searchsorted(o, cap - 1, side="left")))
-        starts = np.append(np.arange(pieces, dtype=np.int64), forced_idx)
-        last = _chain_last(o, np.minimum(starts, n), cap)
-        exits = np.where(last < n, np.maximum(o[np.minimum(last, n - 1)] + cap - width, 0), 0)
-        return pd.DataFrame({
-            key: [pdf[key].iloc[0]], "head": [int(pdf["head"].iloc[0])], "chunk": [chunk],
-            "cand_o": [o[:pieces].tolist()], "cand_exit": [exits[:pieces].tolist()],
-            "beyond_exit": [int(exits[pieces]) if forced_idx < n else 0],
-        })
-
-    return fn
-
-
-def _compose(key: str):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
-        u, prev_chunk, u_in = 0, None, []
-        prev_row = None
-        for row in pdf.itertuples(index=False):
-            if prev_row is not None and row.chunk == prev_chunk + 1:
-                cand = np.asarray(prev_row.cand_o, dtype=np.int64)
-                j = int(np.searchsorted(cand, u, side="left"))
-                u = int(prev_row.cand_exit[j]) if j < len(cand) else int(prev_row.beyond_exit)
-            else:
-                u = 0
-            u_in.append(u)
-            prev_chunk, prev_row = row.chunk, row
-        return pd.DataFrame({key: pdf[key].to_numpy(), "head": pdf["head"].to_numpy(),
-                             "chunk": pdf["chunk"].to_numpy(), "u_in": u_in})
-
-    return fn
-
-
-def _label_chunk(rules: SessionRules):
-    cap, width = rules.cap, rules.chunk_seconds
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t").reset_index(drop=True)
-        chunk = int(pdf["chunk"].iloc[0])
-        u = int(pdf["u_in"].iloc[0])
-        o = pdf["t"].to_numpy(np.int64) - chunk * width
-        forced = pdf["forced"].to_numpy(bool)
-        n = len(o)
-        forced_idx = int(np.argmax(forced)) if forced.any() else n
-        pieces = min(forced_idx, n, 1 + int(np.searchsorted(o, cap - 1, side="left")))
-        first = _first_start(o[:pieces], forced_idx, n, u)
-        carried = chunk * width + u - cap
-        start = np.full(n, carried, dtype=np.int64)
-        if first < n:
-            idx = np.asarray(_chain_all(o, first, cap), dtype=np.int64)
-            pos = np.arange(n)
-            which = np.searchsorted(idx, pos, side="right") - 1
-            ok = which >= 0
-            start[ok] = o[idx[which[ok]]] + chunk * width
-        out = pdf.drop(columns=["chunk", "u_in", "forced"])
-        out["start"] = start
-        return out
-
-    return fn
-
-
-def with_session_start(timeline: DataFrame, rules: SessionRules = DEFAULT_RULES,
-                       key: str = "user_id", t: str = "t", peel: int = 2) -> DataFrame:
-    """Add ``start``: the epoch second at which each row's session began.
-
-    The first ``1 + peel`` sessions of every burst are found with running
-    scans in Spark: a session starts at the first click at least ``cap``
-    after the previous start.  Only bursts with more sessions than that - a
-    user who is never idle for long - go through the chunked cap chain.
+# --- sessions within and across chunks ------------------------------------------
+
+def _changes(users: pa.Array) -> np.ndarray:
+    """Whether each user differs from the one before; the first counts as different."""
+    return np.append(True, pc.not_equal(users[1:], users[:-1]).to_numpy(zero_copy_only=False)) if len(users) else np.zeros(0, bool)
+
+
+def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Ordered rows in batches that end with a chunk, and where chunks begin. The first two columns are user and chunk."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        begins = _chunk_begins(batch)
+        if len(begins) < 2:
+            held = batch if len(batch) else None
+            continue
+        yield batch.slice(0, begins[-1]), begins[:-1]
+        held = batch.slice(begins[-1])
+    if held is not None:
+        yield held, _chunk_begins(held)
+
+
+def _chunk_begins(batch: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(_changes(batch.column(0)) | np.diff(batch.column(1).to_numpy(), prepend=-1).astype(bool)) if len(batch) else np.zeros(0, int)
+
+
+class _Runs:
+    """Ordered seconds of whole chunks, cut into runs: a run ends with an idle gap or with its chunk."""
+
+    def __init__(self, t: np.ndarray, chunk: np.ndarray, begins: np.ndarray, rules: SessionRules):
+        self.t, self.cap, self.width = t, rules.cap, rules.chunk_seconds
+        opens = np.diff(t, prepend=0) >= rules.gap
+        opens[begins] = True
+        self.heads = np.flatnonzero(opens)
+        self.run = np.cumsum(opens) - 1
+        self.ends = np.append(self.heads[1:], len(t))
+        # Runs lie so far apart on this scale that a session's end never reaches into the next one.
+        self.place = self.run * (self.width + self.cap) + t - chunk * self.width
+        self.following = np.minimum(np.searchsorted(self.place, self.place + self.cap), self.ends[self.run])
+
+    def last_starts(self) -> np.ndarray:
+        """For each second, if a session starts there, the last one that starts in the same run."""
+        last = np.where(self.following < self.ends[self.run], self.following, np.arange(len(self.t)))
+        while not np.array_equal(further := last[last], last):
+            last = further
+        return last
+
+    def starts(self, first: np.ndarray) -> np.ndarray:
+        """Whether a session starts at each second, given the first start in every run."""
+        found = np.zeros(len(self.t), bool)
+        run = np.flatnonzero(first < self.ends)
+        at = first[run]
+        while len(at):
+            found[at] = True
+            at = self.following[at]
+            at, run = at[at < self.ends[run]], run[at < self.ends[run]]
+        return found
+
+
+def _chunk_steps(rules: SessionRules, names: list[str]):
+    """Per chunk its first and last second, and as steps when the session carried out of it ends.
+
+    If the session carried in ends by ``upto[i]`` at the latest, the one carried out ends at ``until[i]``. Ends that
+    come before the next chunk are left out, as they have no influence there.
     """
-    cap, width = rules.cap, rules.chunk_seconds
-    timeline = materialize(timeline)
-    in_first = (F.col(t) - F.col("head")) < F.lit(cap)
-    parts = [timeline.where(in_first).withColumn("start", F.col("head"))]
-    rest = timeline.where(~in_first).withColumn("cur", F.col("head"))
-    for _ in range(peel):
-        rest = materialize(with_running(rest, key, t, [
-            ("nxt", F.when((F.col("prev") - F.col("cur")) < F.lit(cap), F.col(t)), "max")]))
-        inside = (F.col(t) - F.col("nxt")) < F.lit(cap)
-        parts.append(rest.where(inside).withColumn("start", F.col("nxt")).drop("cur", "nxt"))
-        rest = rest.where(~inside).withColumn("cur", F.col("nxt")).drop("nxt")
-    rest = (rest.withColumn("forced", (F.col("prev") - F.col("cur")) < F.lit(cap)).drop("cur")
-            .withColumn("chunk", F.floor(F.col(t) / F.lit(width)).cast("long")))
-    key_type = timeline.schema[key].dataType.simpleString()
-    tables = (rest.select(key, "head", "chunk", t, "forced")
-              .groupBy(key, "head", "chunk")
-              .applyInPandas(_transfer_tables(rules, key),
-                             f"{key} {key_type}, head long, chunk long, cand_o array<long>, "
-                             f"cand_exit array<long>, beyond_exit long"))
-    entries = tables.groupBy(key, "head").applyInPandas(
-        _compose(key), f"{key} {key_type}, head long, chunk long, u_in long")
-    cols = [c for c in rest.columns if c not in ("chunk", "forced")]
-    out_schema = ", ".join(f"`{c}` {rest.schema[c].dataType.simpleString()}" for c in cols)
-    labelled = (rest.join(entries, [key, "head", "chunk"], "inner")
-                .groupBy(key, "head", "chunk")
-                .applyInPandas(_label_chunk(rules), f"{out_schema}, start long"))
-    out = parts[0]
-    for p in parts[1:] + [labelled]:
-        out = out.unionByName(p.select(*parts[0].columns))
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, begins in _whole_chunks(batches):
+            chunk, t = (batch.column(i).to_numpy() for i in (1, 2))
+            runs = _Runs(t, chunk, begins, rules)
+            stops = np.append(begins[1:], len(t))
+            until = t[runs.last_starts()] + rules.cap
+            until[until <= (chunk + 1) * runs.width] = 0
+            # In a chunk without a gap, every second that can end the session carried in is a step.
+            one_run = runs.run[begins] == runs.run[stops - 1]
+            step = np.repeat(one_run, stops - begins)
+            early = t - chunk * runs.width < rules.cap
+            step[1:] &= early[:-1]
+            step[begins] = one_run
+            upto = t.copy()
+            # In others, only the last run matters, whatever is carried in.
+            final = runs.heads[runs.run[stops - 1]][~one_run]
+            step[final] = True
+            upto[final] = (chunk[final] + 1) * runs.width + rules.cap
+            at = np.flatnonzero(step)
+            same = (until[at[1:]] == until[at[:-1]]) & (np.searchsorted(begins, at[1:], "right") == np.searchsorted(begins, at[:-1], "right"))
+            at = at[~np.append(same, False)]
+            bounds = pa.array(np.searchsorted(at, np.append(begins, len(t))).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(begins)), pa.array(chunk[begins]), pa.array(t[begins]), pa.array(t[stops - 1]),
+                 pa.ListArray.from_arrays(bounds, pa.array(upto[at])), pa.ListArray.from_arrays(bounds, pa.array(until[at]))], names)
+
+    return run
+
+
+def _carried(rules: SessionRules, names: list[str]):
+    """Per chunk but a user's first, the last second before it as ``t``, and when the session carried in ends."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        user, before, end = None, 0, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            first, last = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            upto, until = (batch.column(i).flatten().to_numpy() for i in (4, 5))
+            bounds = (batch.column(4).offsets.to_numpy() - batch.column(4).offsets[0].as_py()).tolist()
+            known = ~_changes(batch.column(0))
+            known[0] = batch.column(0)[0].as_py() == user
+            previous = np.append(before, last[:-1])
+            joined = known & (first - previous < rules.gap)
+            ends = np.zeros(len(batch), np.int64)
+
+            def end_after(i: int) -> int:
+                step = bounds[i] + int(np.searchsorted(upto[bounds[i]:bounds[i + 1]], ends[i]))
+                return int(until[step]) if step < bounds[i + 1] else 0
+
+            for i in np.flatnonzero(joined).tolist():
+                ends[i] = end_after(i - 1) if i else end
+            user, before, end = batch.column(0)[-1].as_py(), int(last[-1]), end_after(len(batch) - 1)
+            at = pa.array(np.flatnonzero(known))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array(previous[known]), pa.array(np.zeros(len(at), np.int64)), pa.array(ends[known])], names)
+
+    return run
+
+
+def _labelled(rules: SessionRules, names: list[str]):
+    """Seconds with their gap and session start. A row with ``n`` = 0 heads a chunk and tells what is carried into it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, begins in _whole_chunks(batches):
+            t, n, ends = (batch.column(i).to_numpy() for i in (2, 3, 4))
+            previous = np.append(0, t[:-1])
+            known = np.ones(len(t), bool)
+            known[begins] = False
+            real = n > 0
+            carried_end = np.append(0, ends[:-1])[real]
+            begins = np.cumsum(np.append(0, real))[begins]
+            t, previous, known = t[real], previous[real], known[real]
+            d = np.where(known, t - previous, 0)
+            rows = batch.filter(pa.array(real))
+            chunk = rows.column(1).to_numpy()
+            runs = _Runs(t, chunk, begins, rules)
+            first = runs.heads.copy()
+            joined = begins[known[begins] & (d[begins] < rules.gap)]
+            run_of = runs.run[joined]
+            offset = np.maximum(carried_end[joined] - chunk[joined] * runs.width, 0)
+            first[run_of] = np.minimum(np.searchsorted(runs.place, run_of * (runs.width + rules.cap) + offset), runs.ends[run_of])
+            at = np.maximum.accumulate(np.where(runs.starts(first), np.arange(len(t)), 0))
+            carried = np.arange(len(t)) < first[runs.run]
+            start = np.where(carried, carried_end[runs.heads][runs.run] - rules.cap, t[at])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(t), rows.column(3), pa.array(previous, mask=~known), pa.array(d), pa.array(start)], names)
+
+    return run
 
 
 def sessionized_seconds(clicks: DataFrame, rules: SessionRules = DEFAULT_RULES,
                         key: str = "user_id", t: str = "t") -> DataFrame:
-    """Distinct seconds with ``prev, d, head, burst, start`` and ``n`` clicks each."""
-    return with_session_start(click_timeline(clicks, rules, key, t), rules, key, t)
+    """Distinct seconds per key: ``key, t, n, prev, d, start``.
+
+    ``n`` counts the clicks in that second, ``prev`` is the key's previous distinct second, ``d`` is
+    ``t - prev`` (0 for the first) and ``start`` the second in which the session began.
+    """
+    kind = f"`{key}` {clicks.schema[key].dataType.simpleString()}"
+    seconds = compact_seconds(clicks, key, t).select(key, F.floor(F.col(t) / rules.chunk_seconds).cast("long").alias("chunk"), F.col(t).alias("t"), "n")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(key, "chunk").sortWithinPartitions(key, "chunk", "t")
+
+    steps = [key, "chunk", "first", "last", "upto", "until"]
+    chunks = dealt(seconds).mapInArrow(_chunk_steps(rules, steps), f"{kind}, chunk long, first long, last long, upto array<long>, until array<long>")
+    notes = [key, "chunk", "t", "n", "ends"]
+    carried = chunks.repartition(key).sortWithinPartitions(key, "chunk").mapInArrow(_carried(rules, notes), f"{kind}, chunk long, t long, n long, ends long")
+    rows = dealt(seconds.withColumn("ends", F.lit(0).cast("long")).unionAll(carried))
+    return rows.mapInArrow(_labelled(rules, [key, t, "n", "prev", "d", "start"]), f"{kind}, `{t}` long, n long, prev long, d long, start long")
 
 
 def expand_clicks(seconds: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import date_parts, epoch_seconds_ntz
 from eventide.operators.sessions import (DEFAULT_RULES, SessionRules, activity_seconds,
-                                         click_timeline, session_columns, sessionized_seconds)
+                                         previous_seconds, session_columns, sessionized_seconds)
 from eventide.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def events_sessionize(spark: SparkSession, tables_dir: str, rules: SessionRules
 def events_time_spent_daily(spark: SparkSession, tables_dir: str,
                             rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """How long was each user active on each UTC day of the event table."""
-    secs = click_timeline(event_clicks(spark, tables_dir).select("user_id", "t"), rules)
+    secs = previous_seconds(event_clicks(spark, tables_dir).select("user_id", "t"))
     return (secs.select("user_id", *date_parts("t"), activity_seconds("d", rules.gap).alias("a"))
             .groupBy("user_id", "yr", "mm", "dd")
             .agg(F.sum("a").cast("long").alias("total_activity_time")))

@@ -67,6 +67,16 @@ def test_matches_definition_on_dense_bursts(spark, seed, rules, max_step):
     assert run(spark, clicks, rules) == brute_force(clicks, rules.gap, rules.cap)
 
 
+def test_chunks_that_span_batches(spark):
+    """A user who is never idle, and others, with fewer rows to a batch than a day holds."""
+    clicks = _dense(5, users=4, days=3, max_step=500) + [("never idle", 1738368000 + 40 * i) for i in range(12_000)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
+    try:
+        assert run(spark, clicks, SessionRules()) == brute_force(clicks, 3600, 7200)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_boundaries(spark):
     def ts(s):
         return int(datetime.strptime(s, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc).timestamp())
