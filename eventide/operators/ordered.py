@@ -92,3 +92,24 @@ def with_running(df: DataFrame, key: str, order: str, specs: Sequence[tuple[str,
             value = F.greatest(loc, carried)
         out = out.withColumn(name, value).drop(f"_l_{name}", f"_c_{name}")
     return out
+
+
+def with_latest(rows: DataFrame, events: DataFrame, key: str, t: str, value: str, within: int, width: int = DAY_SECONDS) -> DataFrame:
+    """As-of join: to each row its key's latest event at or before ``t``, at least of the last ``within`` seconds.
+
+    Adds the event's ``value``, and its time as ``<value>_t``; an earlier event than that may be found or not. Both
+    tables are dealt by key and time bucket, so that a heavy key is spread over many tasks. A
+    bucket's last event is copied into the following buckets that it can reach.
+    """
+    seen = f"{value}_t"
+    event = F.struct(F.col(t).alias(seen), F.col(value).alias(value))
+    placed = with_bucket(events, t, width).select(key, "bucket", F.col(t).alias("_at"), event.alias("_event"))
+    reach = F.explode(F.sequence(F.col("bucket") + 1, F.floor((F.col("_event")[seen] + within) / width)))
+    last = placed.groupBy(key, "bucket").agg(F.max("_event").alias("_event")).where(F.floor((F.col("_event")[seen] + within) / width) > F.col("bucket"))
+    copies = last.select(key, reach.alias("bucket"), F.col("_event")[seen].alias("_at"), "_event")
+    asked = with_bucket(rows, t, width).select(key, "bucket", F.col(t).alias("_at"), F.struct(*rows.columns).alias("_row"))
+    both = asked.unionByName(placed.unionByName(copies), allowMissingColumns=True)
+    # Of one second, events come first.
+    order = Window.partitionBy(key, "bucket").orderBy("_at", F.col("_row").isNotNull())
+    found = both.withColumn("_event", F.last("_event", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return found.where(F.col("_row").isNotNull()).select("_row.*", "_event.*")

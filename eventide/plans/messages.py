@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.records import with_record
+from eventide.functions.time import epoch_seconds, session_id
+from eventide.operators.clicks import valid_clicks
+from eventide.operators.ordered import with_latest
+from eventide.operators.sessions import DEFAULT_RULES, SessionRules, sessionized_seconds
 from eventide.sources.tables import read_table
 from eventide.workspace import scratch_dir
 
@@ -83,3 +87,32 @@ def typed_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_typed_record_job(messages_table(spark, tables_dir),
                                os.path.join(base, "records"), os.path.join(base, "quarantine"))
     return out.records
+
+
+# --- the session in which a message was sent ------------------------------------------
+
+def messages_in_sessions(messages: DataFrame, clicks: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Tie every topic message to the click session its producer was in when sending it.
+
+    ``clicks`` has ``user_id`` and ``t`` in seconds. A message belongs to the session of its user's latest click up to
+    its own second, if the session was still open then: neither idle for the gap nor as old as the cap. Returns
+    one row per message with ``session_id`` and ``seconds_since_click``, both null where there is no such session.
+    Copies of a message count once; messages without a readable key have no user.
+    """
+    text = F.col("key").cast("string")
+    sent = messages.dropDuplicates(["topic", "partition", "offset"]).select(
+        "topic", "partition", "offset", F.when(F.is_valid_utf8(text), text).alias("user_id"), epoch_seconds("timestamp").alias("t"))
+    starts = sessionized_seconds(clicks, rules).select("user_id", "t", "start")
+    found = with_latest(sent.where("user_id is not null"), starts, "user_id", "t", "start", within=rules.gap)
+    found = found.unionByName(sent.where("user_id is null"), allowMissingColumns=True)
+    since = F.col("t") - F.col("start_t")
+    open_still = (since < rules.gap) & (F.col("t") - F.col("start") < rules.cap)
+    return found.select("topic", "partition", "offset", "user_id", F.when(open_still, session_id("start", "user_id")).alias("session_id"),
+                        F.when(open_still, since).alias("seconds_since_click"))
+
+
+def message_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the session of every topic message as a Parquet table; returns it read back."""
+    target = os.path.join(scratch_dir(spark, "message-sessions"), "messages")
+    messages_in_sessions(messages_table(spark, tables_dir), valid_clicks(read_table(spark, tables_dir, "clickstream"))).write.parquet(target)
+    return spark.read.parquet(target)

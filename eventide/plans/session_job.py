@@ -2,7 +2,7 @@
 
 Dataset layout: Parquet under ``yr=/mm=/dd=`` folders holding
 ``user_id, session_id, click_ts, activity_time``; the partition values are the
-click's own UTC date.  Writes deal the dates out to all tasks.
+click's own UTC date.  Each date gets as many writers as its number of rows calls for.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import click_text, date_parts
+from eventide.functions.time import click_text, date_parts, epoch_seconds, parse_click_ts
 from eventide.operators.clicks import click_rejects, valid_clicks
+from eventide.operators.ordered import DAY_SECONDS, with_bucket, with_running
 from eventide.operators.sessions import (DEFAULT_RULES, SessionRules, activity_seconds, expand_clicks,
                                          session_columns, sessionized_seconds)
 from eventide.sources.files import _fs
@@ -25,22 +26,37 @@ from eventide.workspace import materialize
 
 PARTITION_COLUMNS = ["yr", "mm", "dd"]
 DATASET_COLUMNS = ["user_id", "session_id", "click_ts", "activity_time", "yr", "mm", "dd"]
+DATASET_SCHEMA = "user_id string, session_id string, click_ts string, activity_time long, yr int, mm int, dd int"
+BURST_SCHEMA = "user_id string, first long, last long, yr int, mm int, dd int"
+ROWS_PER_WRITER = 2_000_000
 
 
-def write_partitioned(df: DataFrame, target: str, partition_cols=PARTITION_COLUMNS) -> None:
-    """Replace ``target`` with ``df`` as Parquet partitioned by ``partition_cols``."""
-    (dealt_by_date(df, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(target))
+def write_partitioned(df: DataFrame, target: str, partition_cols=PARTITION_COLUMNS, sized_like: DataFrame | None = None,
+                      changed_only: bool = False) -> None:
+    """Replace ``target`` with ``df`` as Parquet partitioned by ``partition_cols``, or with ``changed_only``
+    just the partitions that ``df`` has rows for.
+
+    Rows are counted per partition beforehand, in ``sized_like`` if given: a table with as many rows per
+    partition that is cheaper to compute.
+    """
+    writer = dealt_by_date(df, partition_cols, ROWS_PER_WRITER, sized_like).write.mode("overwrite").partitionBy(*partition_cols)
+    writer.option("partitionOverwriteMode", "dynamic" if changed_only else "static").parquet(target)
 
 
-def dealt_by_date(df: DataFrame, partition_cols=PARTITION_COLUMNS, pieces: int = 2) -> DataFrame:
-    """Rows dealt to tasks by date, each date in ``pieces`` parts.
+def dealt_by_date(df: DataFrame, partition_cols=PARTITION_COLUMNS, rows_per_writer: int = ROWS_PER_WRITER,
+                  sized_like: DataFrame | None = None) -> DataFrame:
+    """Rows dealt to tasks by date, one task for every ``rows_per_writer`` rows of a date.
 
     The number of tasks is fixed, as adaptive execution would merge small ones into a
     single writer of every date.
     """
-    tasks = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    piece = F.pmod(F.xxhash64(*[c for c in df.columns if c not in partition_cols]), F.lit(pieces))
-    return df.repartition(tasks, *partition_cols, piece)
+    spark, pieces = df.sparkSession, F.ceil(F.col("count") / rows_per_writer).cast("int")
+    sizes = (sized_like if sized_like is not None else df).groupBy(*partition_cols).count()
+    sizes = sizes.select(*partition_cols, pieces.alias("_pieces")).toArrow()  # one row per date
+    tasks = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")), sum(sizes["_pieces"].to_pylist()))
+    rows = df.join(F.broadcast(spark.createDataFrame(sizes)), list(partition_cols), "left").select(*df.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
+    piece = F.pmod(F.xxhash64(*[c for c in df.columns if c not in partition_cols]), F.col("_pieces"))
+    return rows.repartition(tasks, *partition_cols, piece).drop("_pieces")
 
 
 def read_partitioned(spark: SparkSession, target: str, where: F.Column | None = None) -> DataFrame:
@@ -57,8 +73,12 @@ def dated_clicks(raw: DataFrame) -> DataFrame:
 
 def session_rows(raw: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Sessionized clicks in the dataset layout (one row per valid click)."""
-    secs = sessionized_seconds(valid_clicks(raw), rules)
-    rows = session_columns(expand_clicks(secs), rules)
+    return dated_sessions(sessionized_seconds(valid_clicks(raw), rules), rules)
+
+
+def dated_sessions(seconds: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Sessionized seconds as clicks in the dataset layout."""
+    rows = session_columns(expand_clicks(seconds), rules)
     return rows.select("user_id", "session_id", click_text("t").alias("click_ts"),
                        activity_seconds("ts_diff", rules.gap).alias("activity_time"), *date_parts("t"))
 
@@ -92,7 +112,7 @@ def run_session_job(raw: DataFrame, out_dir: str, rules: SessionRules = DEFAULT_
     spark = raw.sparkSession
     paths = {k: os.path.join(out_dir, k) for k in ("sessions", "rejects", "daily", "monthly")}
     click_rejects(raw).write.mode("overwrite").parquet(paths["rejects"])
-    write_partitioned(session_rows(raw, rules), paths["sessions"])
+    write_partitioned(session_rows(raw, rules), paths["sessions"], sized_like=dated_clicks(raw))
     dataset = read_partitioned(spark, paths["sessions"])
     daily_totals(dataset).write.mode("overwrite").parquet(paths["daily"])
     daily = spark.read.parquet(paths["daily"])
@@ -121,12 +141,12 @@ def merge_clicks(spark: SparkSession, dataset_dir: str, raw: DataFrame,
                  rules: SessionRules = DEFAULT_RULES, load_id: str | None = None) -> MergeOutput:
     """Merge a load of raw clicks into the session dataset at ``dataset_dir``.
 
-    Only users with new clicks are re-sessionized (their full history, since a
-    late click can move later session starts and ids), and only the date
-    partitions whose rows change are rewritten, with dynamic partition
-    overwrite.  Rejected rows go to a folder per load under ``_rejects``; each applied
-    load is recorded in ``_loads`` under ``load_id`` (by default a fingerprint of
-    its rows), and a load already recorded changes nothing.
+    A click can change only the sessions of its burst, the run of a user's clicks without an idle
+    gap around it. ``_bursts`` lists every burst under each date it covers, so that a load reads
+    the dates of its clicks there, and in the dataset only the dates of the bursts that it touches.
+    Only date partitions whose rows change are rewritten, with dynamic partition overwrite.
+    Rejected rows go to a folder per load under ``_rejects``; each applied load is recorded in ``_loads`` under
+    ``load_id`` (by default a fingerprint of its rows), and a load already recorded changes nothing.
 
     The changed partitions are first written whole to ``_staged``, and only then copied
     over the dataset.  A run that stops in between is repeated with the same load: it finds the
@@ -134,31 +154,37 @@ def merge_clicks(spark: SparkSession, dataset_dir: str, raw: DataFrame,
     """
     ledger = os.path.join(dataset_dir, "_loads")
     rejects_dir = os.path.join(dataset_dir, "_rejects")
-    sessions_dir = os.path.join(dataset_dir, "sessions")
+    sessions_dir, bursts_dir = (os.path.join(dataset_dir, name) for name in ("sessions", "_bursts"))
     fp = load_fingerprint(raw)
     ident = F.lit(load_id) if load_id is not None else F.concat_ws(":", "n_rows", "hash_sum")
     fp = materialize(fp.select(ident.alias("load_id"), "n_rows", "hash_sum"))
+    staged = os.path.join(dataset_dir, "_staged", f"load={_folder_name(fp.first().load_id)}")
     if _exists(spark, ledger) and spark.read.parquet(ledger).join(fp, ["load_id"]).limit(1).count():
-        return MergeOutput(read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS),
+        _remove_staged(spark, staged)
+        return MergeOutput(stored_sessions(spark, sessions_dir),
                            spark.createDataFrame([], "yr int, mm int, dd int"), False)
-    folder = f"load={_folder_name(fp.first().load_id)}"
-    staged = os.path.join(dataset_dir, "_staged", folder)
-    click_rejects(raw).write.mode("overwrite").parquet(os.path.join(rejects_dir, folder))
-    made_here = not _exists(spark, os.path.join(staged, "_SUCCESS"))
-    if made_here:
-        if _exists(spark, sessions_dir):
-            _stage_changes(spark, sessions_dir, raw, rules, staged)
-        else:
-            session_rows(raw, rules).write.mode("overwrite").parquet(staged)
-    replacement = spark.read.parquet(staged)
-    (dealt_by_date(replacement).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(sessions_dir))
+    click_rejects(raw).write.mode("overwrite").parquet(os.path.join(rejects_dir, os.path.basename(staged)))
+    if not _exists(spark, f"{staged}/bursts/_SUCCESS"):
+        _stage_changes(spark, sessions_dir, bursts_dir, raw, rules, staged)
+    replacement, bursts = (spark.read.parquet(f"{staged}/{name}") for name in ("sessions", "bursts"))
+    write_partitioned(replacement, sessions_dir, changed_only=True)
+    write_partitioned(bursts, bursts_dir, changed_only=True)
     changed = materialize(replacement.select(*PARTITION_COLUMNS).distinct())
     record_load(fp, ledger)
-    if made_here:
-        path, fs = _fs(spark, staged)
+    _remove_staged(spark, staged)
+    return MergeOutput(stored_sessions(spark, sessions_dir), changed, True)
+
+
+def stored_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
+    """The session dataset, which may have no rows yet."""
+    return spark.read.schema(DATASET_SCHEMA).parquet(sessions_dir)
+
+
+def _remove_staged(spark: SparkSession, staged: str) -> None:
+    """Delete the staged copy of one load, which is in the dataset now."""
+    path, fs = _fs(spark, staged)
+    if fs.exists(path):
         fs.delete(path, True)
-    return MergeOutput(read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS), changed, True)
 
 
 def record_load(load: DataFrame, ledger: str) -> None:
@@ -172,24 +198,64 @@ def _folder_name(load_id: str) -> str:
     return plain if plain == load_id else f"{plain}-{zlib.crc32(load_id.encode()):08x}"
 
 
-def _stage_changes(spark: SparkSession, sessions_dir: str, raw: DataFrame, rules: SessionRules, staged: str) -> None:
-    """Write every date partition that the load changes, as it is to be afterwards."""
-    old = read_partitioned(spark, sessions_dir).select(*DATASET_COLUMNS)
-    new_valid = valid_clicks(raw).select("user_id", "click_ts")
-    users = new_valid.select("user_id").distinct()
-    old_of_users = old.join(users, "user_id", "left_semi")
-    history = old_of_users.select("user_id", "click_ts").unionByName(new_valid)
-    recomputed = session_rows(history, rules)
-    # Dates whose rows differ (as multisets) between the old and new versions.
-    tag_old = old_of_users.groupBy(*DATASET_COLUMNS).agg(F.count(F.lit(1)).alias("c_old"))
-    tag_new = recomputed.groupBy(*DATASET_COLUMNS).agg(F.count(F.lit(1)).alias("c_new"))
-    diff = tag_old.join(tag_new, DATASET_COLUMNS, "full_outer").where(
-        F.coalesce(F.col("c_old"), F.lit(0)) != F.coalesce(F.col("c_new"), F.lit(0)))
-    changed = materialize(diff.select(*PARTITION_COLUMNS).distinct())
-    keep_old = (old.join(changed, PARTITION_COLUMNS, "left_semi")
-                .join(users, "user_id", "left_anti"))
-    new_parts = recomputed.join(changed, PARTITION_COLUMNS, "left_semi")
-    keep_old.unionByName(new_parts.select(*DATASET_COLUMNS)).write.mode("overwrite").parquet(staged)
+def bursts_by_date(seconds: DataFrame, gap: int) -> DataFrame:
+    """Every burst as ``user_id, first, last``, once under each UTC date from its first to its last click.
+
+    Clicks exactly one idle gap apart count as one burst here, as the gap is credited to the later one.
+    """
+    edge = F.col("prev").isNull() | (F.col("d") > gap)
+    opened = with_running(with_bucket(seconds.select("user_id", "t", "prev", "d")), "user_id", "t", [("first", F.when(edge, F.col("t")), "max")])
+    bursts = opened.groupBy("user_id", "first").agg(F.max("t").alias("last"))
+    return _each_date(bursts, "first", "last")
+
+
+def _each_date(spans: DataFrame, first: str | F.Column, last: str | F.Column) -> DataFrame:
+    """One row for each UTC date between two times in seconds, with the date's parts."""
+    first, last = (F.col(c) if isinstance(c, str) else c for c in (first, last))
+    day = F.explode(F.sequence(F.floor(first / DAY_SECONDS), F.floor(last / DAY_SECONDS)))
+    return spans.withColumn("_day", day).select(*spans.columns, *date_parts(F.col("_day") * DAY_SECONDS))
+
+
+def _on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of a partitioned table on some dates. The dates are looked up first, so that only their folders are read."""
+    days = [tuple(d) for d in dates.select(*PARTITION_COLUMNS).distinct().collect()]
+    number = F.col("yr") * 10000 + F.col("mm") * 100 + F.col("dd")
+    return table.where(number.isin([y * 10000 + m * 100 + d for y, m, d in days]))
+
+
+def _stage_changes(spark: SparkSession, sessions_dir: str, bursts_dir: str, raw: DataFrame, rules: SessionRules, staged: str) -> None:
+    """Write every date partition that the load changes, of the dataset and of its bursts, as it is to be afterwards."""
+    new = materialize(valid_clicks(raw))
+    if not _exists(spark, sessions_dir):
+        seconds = materialize(sessionized_seconds(new, rules))
+        dated_sessions(seconds, rules).write.mode("overwrite").parquet(f"{staged}/sessions")
+        bursts_by_date(seconds, rules.gap).write.mode("overwrite").parquet(f"{staged}/bursts")
+        return
+    # A burst is touched by a click inside it, or no more than an idle gap before or after it.
+    near = _each_date(new.select("user_id", "t").distinct(), F.col("t") - rules.gap, F.col("t") + rules.gap)
+    old_bursts = spark.read.schema(BURST_SCHEMA).parquet(bursts_dir)
+    touches = (near.t >= old_bursts["first"] - rules.gap) & (near.t <= old_bursts["last"] + rules.gap)
+    same_day = [near[c] == old_bursts[c] for c in ("user_id", *PARTITION_COLUMNS)]
+    touched = materialize(_on_dates(old_bursts, near).join(near, [*same_day, touches], "left_semi").select("user_id", "first", "last").distinct())
+    touched_days = _each_date(touched, "first", "last")
+
+    old = _on_dates(stored_sessions(spark, sessions_dir), touched_days.unionByName(near, allowMissingColumns=True))
+    old = old.withColumn("t", epoch_seconds(parse_click_ts("click_ts")))
+    inside = [old[c] == touched_days[c] for c in ("user_id", *PARTITION_COLUMNS)] + [old.t.between(touched_days["first"], touched_days["last"])]
+    history = old.join(touched_days, inside, "left_semi")
+    seconds = materialize(sessionized_seconds(history.select("user_id", "t").unionByName(new.select("user_id", "t")), rules))
+    rows = dated_sessions(seconds, rules)
+
+    # Dates whose rows differ, as multisets, between the old and the new version.
+    counts = history.select(*DATASET_COLUMNS, F.lit(-1).alias("n")).unionByName(rows.withColumn("n", F.lit(1)))
+    changed = counts.groupBy(*DATASET_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0").select(*PARTITION_COLUMNS).distinct()
+    changed = spark.createDataFrame(changed.toArrow())  # one row per date
+    kept = old.join(touched_days, inside, "left_anti").select(*DATASET_COLUMNS)
+    kept.unionByName(rows).join(F.broadcast(changed), PARTITION_COLUMNS, "left_semi").write.mode("overwrite").parquet(f"{staged}/sessions")
+
+    new_bursts = materialize(bursts_by_date(seconds, rules.gap))
+    all_bursts = _on_dates(old_bursts, new_bursts)
+    all_bursts.join(touched, ["user_id", "first", "last"], "left_anti").unionByName(new_bursts).write.mode("overwrite").parquet(f"{staged}/bursts")
 
 
 # --- table-level queries --------------------------------------------------------

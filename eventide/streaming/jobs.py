@@ -8,6 +8,7 @@ instead of adding to it.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from eventide.functions.time import parse_click_ts
 from eventide.operators.sessions import DEFAULT_RULES, SessionRules
 from eventide.plans.hub import decode_body, hub_clicks
 from eventide.plans.messages import accepted_records, parse_messages
-from eventide.plans.session_job import merge_clicks, read_partitioned
+from eventide.plans.session_job import merge_clicks, stored_sessions
 from eventide.sources.files import path_exists
 from eventide.streaming.sinks import append_sink, nonempty_batches, run_bounded, topic_sink
 
@@ -118,8 +119,6 @@ def relay_job(stream: DataFrame, topic: str, paths: StreamPaths, servers: str |
 
     def action(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        if batch.isEmpty():
-            return
         write_batch(offset_ranges(batch), ranges_dir, batch_id)
         out = batch.selectExpr("CAST(NULL AS BINARY) AS key", "value", f"'{topic}' AS topic")
         if fmt == "kafka":
@@ -129,7 +128,7 @@ def relay_job(stream: DataFrame, topic: str, paths: StreamPaths, servers: str |
             write_batch(out, topic_dir, batch_id)
         batch.unpersist()
 
-    w = stream.writeStream.foreachBatch(action).option("checkpointLocation", paths["checkpoint"])
+    w = stream.writeStream.foreachBatch(nonempty_batches(action)).option("checkpointLocation", paths["checkpoint"])
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
     return run_bounded(w.start(), timeout_seconds, until_drained)
 
@@ -180,13 +179,15 @@ def session_stream(stream: DataFrame, dataset_dir: str, checkpoint: str,
     Each micro-batch of clicks is merged into the partitioned dataset (see
     :func:`eventide.plans.session_job.merge_clicks`): the users it touches are
     re-sessionized, so late arrivals land in their sessions, and only changed
-    date partitions are rewritten.  The batch id is the load id, so a replayed
-    batch changes nothing; the dataset plus the stream checkpoint is the state.
+    date partitions are rewritten.  The load id names the query and the batch, so a replayed
+    batch changes nothing, and a query with a new checkpoint, which numbers its batches
+    from 0 again, adds to what others have merged.
     """
     clicks = hub_clicks(stream).select("click_ts", "user_id")
 
     def action(batch: DataFrame, batch_id: int) -> None:
-        merge_clicks(batch.sparkSession, dataset_dir, batch, rules, load_id=f"batch-{batch_id}")
+        query = json.loads(batch.sparkSession.read.text(os.path.join(checkpoint, "metadata")).first().value)["id"]
+        merge_clicks(batch.sparkSession, dataset_dir, batch, rules, load_id=f"{query}-{batch_id}")
 
     w = stream.sparkSession and clicks.writeStream.foreachBatch(nonempty_batches(action))
     w = w.option("checkpointLocation", checkpoint)
@@ -195,4 +196,4 @@ def session_stream(stream: DataFrame, dataset_dir: str, checkpoint: str,
 
 
 def session_dataset(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return read_partitioned(spark, os.path.join(dataset_dir, "sessions"))
+    return stored_sessions(spark, os.path.join(dataset_dir, "sessions"))

@@ -2,10 +2,13 @@
 
 import json
 import os
+import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
+from eventide.functions.time import click_text
 from eventide.plans import hub, session_job
 from eventide.sources.files import file_manifest, read_whole_files
 from eventide.streaming import jobs
@@ -45,6 +48,50 @@ def test_partitioned_write_uses_several_tasks(spark, sf_small, tmp_path):
     assert len(per_task) > 1 and max(per_task.values()) < dates
 
 
+def test_writers_grow_with_a_date(spark, tmp_path, monkeypatch):
+    """A date with a hundred times the rows is written by about a hundred times as many tasks."""
+    monkeypatch.setattr(session_job, "ROWS_PER_WRITER", 100)
+    clicks = spark.range(10_100).selectExpr("concat('u', id) user_id", "2025 yr", "3 mm", "if(id < 100, 1, 2) dd")
+    session_job.write_partitioned(clicks, str(tmp_path / "out"))
+    files = {dd: len(list((tmp_path / f"out/yr=2025/mm=3/dd={dd}").glob("part-*"))) for dd in (1, 2)}
+    assert files[1] == 1 and files[2] > 50
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 10_100
+
+
+def test_merges_read_only_the_dates_they_can_change(spark, tmp_path, monkeypatch):
+    """Many small loads, in any order, leave the same dataset as all clicks at once, and open few dates."""
+    rnd = random.Random(3)
+    steps = [40, 900, 3599, 3600, 3601, 7200, 20_000, 90_000]
+    clicks = [(u, 1740700000 + t) for u in ("a", "b", "never idle") for t in accumulate(rnd.choice(steps[:2] if u > "c" else steps) for _ in range(400))]
+    rnd.shuffle(clicks)
+    table = spark.createDataFrame(clicks, "user_id string, t long").select("user_id", click_text("t").alias("click_ts"))
+    table = spark.createDataFrame(table.collect(), table.schema)
+    parts = [table.where(f"pmod(hash(user_id, click_ts), 10) {test}") for test in ("< 7", "= 7", "> 7")]
+    for part in parts:
+        session_job.merge_clicks(spark, str(tmp_path / "data"), part)
+    merged = session_job.stored_sessions(spark, str(tmp_path / "data/sessions"))
+    assert rows(merged) == rows(session_job.session_rows(table).select(*session_job.DATASET_COLUMNS))
+
+    late = spark.createDataFrame([("a", "2025-03-01 12:00:00")], "user_id string, click_ts string")
+    files = [f for table in ("sessions", "_bursts") for f in (tmp_path / "data" / table).glob("yr=*/mm=*/dd=*/part-*")]
+    near = [f"mm={m}/dd={d}" for m, d in ((2, 28), (3, 1), (3, 2))]
+    far = [f for f in files if str(f.parent).split("yr=2025/")[1] not in near]
+    kept = {tuple(r) for r in merged.where("user_id = 'a' and mm = 3 and dd = 1").collect()}
+    for file in far:  # whoever opens one of these fails
+        file.write_bytes(b"not parquet")
+    session_job.merge_clicks(spark, str(tmp_path / "data"), late)
+    stored = session_job.stored_sessions(spark, str(tmp_path / "data/sessions")).where("user_id = 'a' and mm = 3 and dd = 1")
+    assert len(far) > 50 and stored.count() == len(kept) + 1
+    assert not (tmp_path / "data/_staged").exists() or not os.listdir(tmp_path / "data/_staged")
+
+
+def test_a_new_checkpoint_adds_to_the_dataset(spark, tmp_path):
+    for n in (1, 2):
+        events(spark, tmp_path / f"in{n}", "x", [("u", f"2025-03-01 1{n}:00:00")])
+        jobs.session_stream(file_stream(spark, f"{tmp_path}/in{n}/*", EVENT_SCHEMA), f"{tmp_path}/data", f"{tmp_path}/state{n}")
+    assert jobs.session_dataset(spark, f"{tmp_path}/data").count() == 2
+
+
 def events(spark, folder, name, clicks):
     made = [(json.dumps({"user_id": u, "click_ts": t}).encode(),) for u, t in clicks]
     empty = spark.createDataFrame([], EVENT_SCHEMA)
