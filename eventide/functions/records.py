@@ -27,12 +27,13 @@ def _c(col) -> Column:
 def json_value(text_col) -> Column:
     """The parsed VARIANT of a JSON text; null when the text is null or invalid.
 
-    The parser stops after the first value. As the only element of an array, a text with
-    anything behind that value is either invalid or gives a second element.
+    The parser stops after the first value. The text is therefore read as the first of two elements of an array, the
+    second being a hash of the text: only where nothing else stands behind the value is the hash found in its place.
     """
     text = _c(text_col)
-    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    return F.when(field(listed, "$[1]").isNull(), field(listed, "$[0]"))
+    mark = F.xxhash64(text)
+    pair = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    return F.transform(F.array(pair), lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == mark, field(p, "$[0]")))[0]
 
 
 def strip_bom(text_col) -> Column:
@@ -84,11 +85,11 @@ def with_record(df, text_col, fields: Mapping[str, str]):
     a JSON object gives null fields and ``is_corrupt`` true.  A field of the
     wrong type is null and marks the record corrupt; the others are kept.
 
-    The text, the parsed VARIANT and each field's VARIANT and kind are projected
-    once as columns, so the JSON is parsed once per row rather than once per use.
+    The parsed VARIANT comes out of an array with one element. The optimizer does not look
+    through that step, so the JSON is parsed once per row and not again for every column and filter.
     """
-    text = _c(text_col)
-    staged = df.withColumn("_rec_text", text).withColumn("_rec_v", json_value(F.col("_rec_text")))
+    staged = df.withColumn("_rec_text", _c(text_col))
+    staged = staged.select("*", F.explode(F.array(json_value(F.col("_rec_text")))).alias("_rec_v"))
     names = list(fields)
     staged = staged.select("*", *[field(F.col("_rec_v"), _path(n)).alias(f"_rec_f{i}") for i, n in enumerate(names)])
     staged = staged.select("*", *[kind(F.col(f"_rec_f{i}")).alias(f"_rec_k{i}") for i in range(len(names))])

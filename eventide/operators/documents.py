@@ -26,11 +26,13 @@ def document_records(docs: DataFrame, path: str = "path", text: str = "value") -
     matched by exact name and must have the right JSON type, else they are
     null; the nested technologies object is flattened into four columns.
     """
-    v = json_value(strip_bom(F.col(text)))
+    # The optimizer does not look through the array, so each text is parsed once.
+    docs = docs.select(F.col(path).alias("path"), F.explode(F.array(json_value(strip_bom(F.col(text))))).alias("v"))
+    v = F.col("v")
     k = kind(v)
     elements = (F.when(k == F.lit("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
                 .when(k == F.lit("OBJECT"), F.array(v)))
-    items = docs.select(F.col(path).alias("path"), F.explode(elements).alias("rec"))
+    items = docs.select("path", F.explode(elements).alias("rec"))
     items = items.where(kind(F.col("rec")) == F.lit("OBJECT"))
     rec = F.col("rec")
     cols = [typed_field(rec, name, typ)[0].alias(name) for name, typ in PERSON_FIELDS.items()]

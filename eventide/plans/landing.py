@@ -3,8 +3,8 @@
 The table-level queries read ``landing_files`` (one row per listed file, with
 its content).  :func:`run_landing_ingest` is the whole job over a real landing
 folder: it writes the accepted rows and the audit, then moves every file.
-Re-running it over the same files adds no rows: appends skip files whose batch key,
-a hash of path and bytes, is already stored.
+Re-running it over the same files adds no rows: beside each table stands a ledger of
+the files it holds, by a hash of path and bytes, and appends skip those.
 """
 
 from __future__ import annotations
@@ -39,14 +39,14 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the outcome of every file to an audit table; returns the table."""
     table = os.path.join(scratch_dir(spark, "audit"), "audit")
     append_audit(landing_files(spark, tables_dir), table)
-    return spark.read.parquet(table).drop("batch_key")
+    return stored_rows(spark, table)
 
 
 def load_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the rows of accepted files to a success table; returns the table."""
     table = os.path.join(scratch_dir(spark, "load"), "success")
     append_accepted(landing_files(spark, tables_dir), table)
-    return spark.read.parquet(table).drop("batch_key")
+    return stored_rows(spark, table)
 
 
 def delimited_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,31 +62,56 @@ def conformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the whole job -------------------------------------------------------------
 
-def with_batch_key(df: DataFrame, files: DataFrame) -> DataFrame:
+LEDGER_SCHEMA = "batch_key string, load string, part string"
+
+
+def batch_keys(files: DataFrame) -> DataFrame:
+    """Each file's path with its batch key, and the part of a ledger in which that is noted."""
     content = F.coalesce("content", F.lit(b"").cast("binary"))
     keys = files.select("path", F.sha2(F.concat(F.col("path").cast("binary"), content), 256).alias("batch_key"))
-    return df.join(keys, "path", "inner")
+    return keys.withColumn("part", F.left("batch_key", F.lit(2)))
 
 
-def append_new(df: DataFrame, target: str) -> None:
+def append_new(rows: DataFrame, files: DataFrame, target: str) -> None:
     """Append the rows of files that ``target`` does not hold yet.
 
-    An append is all or nothing, so one row of a file's batch key shows that all are there.
+    A ledger under ``target`` notes files before their rows are written, together with the load that brings them.
+    A load is one folder, complete or not; where a run stopped before its load was complete, the next run over
+    those files writes that folder again. The table itself is never read, and of the ledger only the
+    parts in which the given files would stand.
     """
-    spark = df.sparkSession
-    if path_exists(spark, target):
-        df = df.join(spark.read.parquet(target).select("batch_key").distinct(), "batch_key", "left_anti")
-    df.write.mode("append").parquet(target)
+    spark, ledger = rows.sparkSession, os.path.join(target, "_files")
+    keys, load = batch_keys(files), uuid.uuid4().hex
+    folder = lambda name: os.path.join(target, f"load={name}")
+    unfinished = []
+    if path_exists(spark, ledger):
+        keys = materialize(keys)
+        parts = [r.part for r in keys.select("part").distinct().collect()]
+        noted = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("part").isin(parts)).drop("part")
+        known = materialize(keys.select("path", "batch_key").join(noted, "batch_key"))
+        unfinished = [r.load for r in known.select("load").distinct().collect() if not path_exists(spark, folder(r.load) + "/_SUCCESS")]
+        keys = keys.join(known, "batch_key", "left_anti")
+        for name in unfinished:
+            rows.join(known.where(F.col("load") == name).select("path", "batch_key"), "path").write.mode("overwrite").parquet(folder(name))
+        if keys.isEmpty():
+            return
+    keys.select("batch_key", F.lit(load).alias("load"), "part").write.mode("append").partitionBy("part").parquet(ledger)
+    rows.join(keys.select("path", "batch_key"), "path").write.mode("overwrite").parquet(folder(load))
+
+
+def stored_rows(spark: SparkSession, table: str) -> DataFrame:
+    """A table filled by appends, without the columns that tell its loads apart."""
+    return spark.read.parquet(table).drop("batch_key", "load")
 
 
 def append_accepted(files: DataFrame, table: str, required=REQUIRED_COLUMNS) -> None:
     """Append the data rows of accepted files, bound by column name; a rerun adds nothing."""
-    append_new(with_batch_key(accepted_rows(files, LOAD_COLUMNS, required), files), table)
+    append_new(accepted_rows(files, LOAD_COLUMNS, required), files, table)
 
 
 def append_audit(files: DataFrame, table: str, required=REQUIRED_COLUMNS) -> None:
     """Append one row per file with its outcome; a rerun adds nothing."""
-    append_new(with_batch_key(audit_rows(files, required), files), table)
+    append_new(audit_rows(files, required), files, table)
 
 
 def move_files(spark: SparkSession, routes: DataFrame, processed_dir: str, rejected_dir: str, at_once: int = 16) -> int:
@@ -118,18 +143,10 @@ def move_files(spark: SparkSession, routes: DataFrame, processed_dir: str, rejec
         return sum(pool.map(move, routes.select("path", "destination", "batch_key").toLocalIterator()))
 
 
-def route_landing(spark: SparkSession, landing_dir: str, processed_dir: str, rejected_dir: str,
-                  required=REQUIRED_COLUMNS) -> DataFrame:
-    """Move every file of a landing folder by its header check; returns ``path, destination``."""
-    files = read_binary_files(spark, landing_dir).select("path", "content")
-    routes = materialize(with_batch_key(destinations(header_verdicts(files, required)), files))
-    move_files(spark, routes, processed_dir, rejected_dir)
-    return routes.drop("batch_key")
-
-
 @dataclass
 class LandingIngestOutput:
     audit: DataFrame
+    routes: DataFrame
     success_table: str
     audit_table: str
     moved: int
@@ -141,18 +158,18 @@ def run_landing_ingest(spark: SparkSession, landing_dir: str, success_table: str
     """Validate, load, audit and route every file in ``landing_dir`` (one level).
 
     Order: accepted rows are appended to the success table, then the audit
-    rows, and files are moved last, so a failure before the move leaves the
-    files in place for a rerun that adds nothing twice.
+    rows, and files are moved last.  A run that stops in between leaves the files that it
+    did not move in place, and a rerun finishes the job without adding anything twice.
     """
     files = read_binary_files(spark, landing_dir).select("path", "content").cache()
     append_accepted(files, success_table, required)
     append_audit(files, audit_table, required)
-    routes = materialize(with_batch_key(destinations(header_verdicts(files, required)), files))
+    routes = materialize(destinations(header_verdicts(files, required)).join(batch_keys(files).drop("part"), "path"))
     moved = move_files(spark, routes, processed_dir, rejected_dir)
     files.unpersist()
     this_run = spark.read.parquet(audit_table).join(routes.select("batch_key"), "batch_key", "left_semi")
     return LandingIngestOutput(this_run.select("path", "status", "missing", "n_rows"),
-                               success_table, audit_table, moved)
+                               routes.select("path", "destination"), success_table, audit_table, moved)
 
 
 def landing_folders(base: str) -> dict[str, str]:

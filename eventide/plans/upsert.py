@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.landing import accepted_rows
-from eventide.plans.landing import append_new, with_batch_key
+from eventide.plans.landing import append_new
 from eventide.sources.files import _fs, path_exists
 from eventide.sources.tables import read_table
 from eventide.workspace import scratch_dir
@@ -34,7 +34,7 @@ def upsert_people(files: DataFrame, folder: str) -> DataFrame:
     """
     spark, table = files.sparkSession, f"{folder}/people"
     rows = accepted_rows(files, ["id", *PERSON]).join(files.select("path", "modificationTime"), "path")
-    append_new(with_batch_key(rows.where("id is null"), files), f"{folder}/rejects")
+    append_new(rows.where("id is null"), files, f"{folder}/rejects")
     rows = rows.where("id is not null").select("id", *ORDER, *PERSON)
     version = latest_version(spark, table)
     if version:

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.documents import TECHNOLOGY_FIELDS, document_records, map_documents, measure_documents
 from eventide.operators.landing import accepted_rows, audit_rows, header_verdicts, long_values, data_rows
+from eventide.plans import landing
 from eventide.plans.landing import LOAD_COLUMNS, landing_folders, run_landing_ingest
 from eventide.sources.files import file_manifest, read_lines, read_whole_files
 
@@ -79,6 +81,38 @@ def test_landing_job_is_idempotent(spark):
     assert spark.read.parquet(f["audit"]).count() == n_audit
 
 
+@pytest.mark.parametrize("step", ["append_audit", "move_files", "write"])
+def test_landing_job_that_stopped_is_finished_by_a_rerun(spark, tmp_path, monkeypatch, step):
+    """No file moves before its rows and audit are stored, and nothing is stored twice."""
+    src, f = _write(LANDING, str(tmp_path / "in")), landing_folders(str(tmp_path))
+    folders = [f[name] for name in ("success", "audit", "processed", "rejected")]
+    with monkeypatch.context() as patch:
+        if step == "write":  # stops when the first load is noted but its rows are not written
+            patch.setattr(landing.uuid, "uuid4", lambda: type("Id", (), {"hex": "first"}))
+            patch.setattr(landing, "accepted_rows", lambda files, *_: files.select("path", F.expr("raise_error('stopped')").cast("string").alias("id")))
+        else:
+            patch.setattr(landing, step, lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            run_landing_ingest(spark, src, *folders)
+    assert sorted(os.listdir(src)) == sorted(LANDING)
+    _write({"later.csv": b"id;name\n9;Hal\n"}, src)
+    out = run_landing_ingest(spark, src, *folders)
+    assert out.moved == len(LANDING) + 1 and not os.listdir(src)
+    loaded = landing.stored_rows(spark, f["success"])
+    assert sorted(r.id for r in loaded.collect()) == ["1", "2", "3", "4", "7", "8", "9"]
+    assert landing.stored_rows(spark, f["audit"]).count() == len(LANDING) + 1
+
+
+def test_rerun_does_not_read_the_table(spark, tmp_path):
+    table = tmp_path / "success"
+    landing.append_accepted(_rows(spark), str(table))
+    files = [*table.glob("load=*/part-*")]
+    for file in files:  # whoever opens one of these fails
+        file.write_bytes(b"not parquet")
+    landing.append_accepted(_rows(spark), str(table))
+    assert files and [*table.glob("load=*/part-*")] == files
+
+
 def test_whole_files_lines_and_manifest(spark):
     folder = _write({"a.txt": b"x\r\ny\rz\n", "b.txt": b"", "c.txt": b"\xef\xbb\xbfone", "d.txt": b"\n\n"},
                     tempfile.mkdtemp(prefix="files-test-"))

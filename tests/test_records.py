@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from eventide.functions.records import with_record
 from eventide.operators.relational import symmetric_difference
 from eventide.plans.hub import decode_body, hub_clicks
 from eventide.plans.messages import accepted_records, parse_messages, rejected_records
@@ -43,6 +44,18 @@ def test_record_parsing_rules(spark):
     assert (got[11].Name, got[11].Salary, got[11].reason) == ("Jürgen", None, None)
 
 
+def test_text_behind_the_value_is_corrupt(spark):
+    # Made-up values: one object with something behind it, and one without.
+    texts = ['{"Name": "a"}]', '{"Name": "a"}],[1', '{"Name": "a"}}', '{"Name": "a"}, {"Name": "b"}', '{"Name": "a"},1]', ' {"Name": "a"}\n']
+    rows = with_record(spark.createDataFrame([(t,) for t in texts], "t string"), "t", {"Name": "string"}).collect()
+    assert [r.is_corrupt for r in rows] == [True] * 5 + [False] and [r.Name for r in rows] == [None] * 5 + ["a"]
+
+
+def test_json_is_parsed_once(spark, sf_small):
+    plan = hub_clicks(spark.read.parquet(f"{sf_small}/hub_events.parquet")).dropna()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_accepted_and_rejected_partition_the_input(spark):
     parsed = parse_messages(_messages(spark))
     good = {r.offset for r in accepted_records(parsed).collect()}
