@@ -16,8 +16,10 @@ import hashlib
 import heapq
 import json
 import os
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from eventide.sources.tables import read_table
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 1 << 16
 LONG_PIECE = 256
+SHORT_PIECE = 64
 REMEMBERED = 200_000
 SLICE = 256
 
@@ -76,7 +79,7 @@ class Bpe:
         self.byte_id = {b: vocab[c] for c, b in symbols.items()}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         merges, made = [(vocab[x], vocab[y]) for x, y in pairs], [vocab[x + y] for x, y in pairs]
-        self.rank = {m: (r, t) for r, (m, t) in enumerate(zip(merges, made))}
+        self.rank, self.made = {m: r for r, m in enumerate(merges)}, made
         self.lookahead = lookahead(merges, made, {i: len(b) for i, b in self.bytes_of.items()})
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of |= {i: content.encode() for content, i in self.added.items()}
@@ -87,21 +90,38 @@ class Bpe:
     def merge(self, data: bytes) -> list[int]:
         """Apply the merge list to one stretch of bytes: lowest rank first, leftmost first."""
         ids = [self.byte_id[b] for b in data]
+        return self.merge_long(ids) if len(ids) > SHORT_PIECE else self.merge_short(ids)
+
+    def merge_short(self, ids: list[int]) -> list[int]:
+        """The same for a word, by looking for the best pair among all that are left."""
+        rank, none = self.rank.get, len(self.made)
+        ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            ids[i : i + 2] = [self.made[best]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), none)
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), none)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a heap of pairs, in time that hardly grows faster than the stretch."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(*self.rank[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.rank]
-        heap = [(r, i, t, p) for r, t, i, p in heap]
+        heap = [(self.rank[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.rank]
         heapq.heapify(heap)
         while heap:
-            _, i, token, pair = heapq.heappop(heap)
+            rank, i, pair = heapq.heappop(heap)
             j = after[i]
             if ids[i] != pair[0] or j >= len(ids) or ids[j] != pair[1]:
                 continue
-            ids[i], ids[j], after[i] = token, -1, after[j]
+            ids[i], ids[j], after[i] = self.made[rank], -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
                 if left >= 0 and right < len(ids) and (p := (ids[left], ids[right])) in self.rank:
-                    heapq.heappush(heap, (self.rank[p][0], left, self.rank[p][1], p))
+                    heapq.heappush(heap, (self.rank[p], left, p))
         return [i for i in ids if i >= 0]
 
     def stream(self, data: bytes) -> Iterator[int]:
@@ -160,6 +180,15 @@ class Bpe:
         yield state.decode(b"", final=True)
 
 
+def loaded(path: str) -> Bpe:
+    """The encoder of a vocabulary file, one per process: later tasks find the words of earlier ones remembered.
+
+    Functions reach the workers by value, so what tasks share stands outside this module.
+    """
+    shared = sys.modules.setdefault("eventide_vocabularies", ModuleType("eventide_vocabularies"))
+    return vars(shared).get(path) or vars(shared).setdefault(path, Bpe(path))
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -190,7 +219,7 @@ def _mapped(docs: DataFrame, vocabulary: str, source: str, made: dict[str, tuple
     schema = T.StructType([*kept, *(T.StructField(name, kind) for name, (_, kind) in made.items())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = Bpe(vocabulary)
+        bpe = loaded(vocabulary)
         for whole in batches:
             for at in range(0, len(whole), SLICE):
                 batch = whole.slice(at, SLICE)
@@ -210,7 +239,7 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = Bpe(vocabulary)
+        bpe = loaded(vocabulary)
         for batch in batches:
             rows = []
             for text in batch.column("text"):

@@ -1,6 +1,7 @@
 """Token ids against the tokenizers library, and exact round trips."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -26,6 +27,13 @@ def test_stream_equals_library(library):
         assert "".join(bpe.decode([i] for i in ids)) == text
 
 
+def test_both_ways_to_merge_agree():
+    rng, bpe = random.Random(4), Bpe(default_vocabulary())
+    for _ in range(300):
+        ids = [bpe.byte_id[b] for b in "".join(rng.choices("aehinrst- é", k=rng.randrange(1, 90))).encode()]
+        assert bpe.merge_short(list(ids)) == bpe.merge_long(list(ids))
+
+
 def test_columns_round_trip_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "two words", "x"), (1, "two words", "x"), (None, None, "y"), (3, "", None)], "doc_id long, text string, tokens string")
     coded = encode(docs, default_vocabulary())
