@@ -102,11 +102,6 @@ def audit_rows(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
                     F.when(ok, n_rows.cast("long")).alias("n_rows"))
 
 
-def destinations(verdicts: DataFrame) -> DataFrame:
-    """Where each file goes: ``processed`` when accepted, else ``rejected``."""
-    return verdicts.select("path", F.when(F.col("ok"), "processed").otherwise("rejected").alias("destination"))
-
-
 def conform(rows: DataFrame, schema: Sequence[tuple[str, str]], required: Sequence[str],
             keep: Sequence[str] = ("path", "row_number")) -> DataFrame:
     """Bind rows to a record type by column name.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.landing import (REQUIRED_COLUMNS, accepted_rows, audit_rows, conform, data_rows,
-                                        destinations, header_verdicts, long_values)
+                                        header_verdicts, long_values)
 from eventide.sources.files import _fs, path_exists, read_binary_files
 from eventide.sources.tables import read_table
 from eventide.workspace import materialize, scratch_dir
@@ -69,7 +69,7 @@ def batch_keys(files: DataFrame) -> DataFrame:
     """Each file's path with its batch key, and the part of a ledger in which that is noted."""
     content = F.coalesce("content", F.lit(b"").cast("binary"))
     keys = files.select("path", F.sha2(F.concat(F.col("path").cast("binary"), content), 256).alias("batch_key"))
-    return keys.withColumn("part", F.left("batch_key", F.lit(2)))
+    return keys.withColumn("part", F.left("batch_key", F.lit(1)))
 
 
 def append_new(rows: DataFrame, files: DataFrame, target: str) -> None:
@@ -92,16 +92,17 @@ def append_new(rows: DataFrame, files: DataFrame, target: str) -> None:
         unfinished = [r.load for r in known.select("load").distinct().collect() if not path_exists(spark, folder(r.load) + "/_SUCCESS")]
         keys = keys.join(known, "batch_key", "left_anti")
         for name in unfinished:
-            rows.join(known.where(F.col("load") == name).select("path", "batch_key"), "path").write.mode("overwrite").parquet(folder(name))
+            rows.join(known.where(F.col("load") == name).select("path"), "path", "left_semi").write.mode("overwrite").parquet(folder(name))
         if keys.isEmpty():
             return
-    keys.select("batch_key", F.lit(load).alias("load"), "part").write.mode("append").partitionBy("part").parquet(ledger)
-    rows.join(keys.select("path", "batch_key"), "path").write.mode("overwrite").parquet(folder(load))
+        rows = rows.join(keys.select("path"), "path", "left_semi")
+    keys.select("batch_key", F.lit(load).alias("load"), "part").repartition("part").write.mode("append").partitionBy("part").parquet(ledger)
+    rows.write.mode("overwrite").parquet(folder(load))
 
 
 def stored_rows(spark: SparkSession, table: str) -> DataFrame:
-    """A table filled by appends, without the columns that tell its loads apart."""
-    return spark.read.parquet(table).drop("batch_key", "load")
+    """A table filled by appends, without the column that tells its loads apart."""
+    return spark.read.parquet(table).drop("load")
 
 
 def append_accepted(files: DataFrame, table: str, required=REQUIRED_COLUMNS) -> None:
@@ -164,12 +165,12 @@ def run_landing_ingest(spark: SparkSession, landing_dir: str, success_table: str
     files = read_binary_files(spark, landing_dir).select("path", "content").cache()
     append_accepted(files, success_table, required)
     append_audit(files, audit_table, required)
-    routes = materialize(destinations(header_verdicts(files, required)).join(batch_keys(files).drop("part"), "path"))
+    audit = materialize(audit_rows(files, required).join(batch_keys(files), "path"))
+    routes = audit.select("path", F.col("status").alias("destination"), "batch_key")
     moved = move_files(spark, routes, processed_dir, rejected_dir)
     files.unpersist()
-    this_run = spark.read.parquet(audit_table).join(routes.select("batch_key"), "batch_key", "left_semi")
-    return LandingIngestOutput(this_run.select("path", "status", "missing", "n_rows"),
-                               routes.select("path", "destination"), success_table, audit_table, moved)
+    return LandingIngestOutput(audit.select("path", "status", "missing", "n_rows"), routes.select("path", "destination"),
+                               success_table, audit_table, moved)
 
 
 def landing_folders(base: str) -> dict[str, str]:
