@@ -21,13 +21,18 @@ LOWEST = -(1 << 63)
 SLICE = 256
 
 
+def keyed_id(doc_id: str) -> Column:
+    """An id as `keyed` tables have it."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(LOWEST))
+
+
 def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Columns id and text, and `rest` with the columns to keep if there are any.
 
     A null id ranks before all others; a null text is empty.
     """
     rest = [F.struct(*keep).alias("rest")] if keep else []
-    return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(LOWEST)).alias("id"), F.coalesce(text, F.lit("")).alias("text"), *rest)
+    return docs.select(keyed_id(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"), *rest)
 
 
 def restored(key: Column | str) -> Column:
