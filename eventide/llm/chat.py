@@ -111,14 +111,18 @@ def speakers(markers: list[int], forms: list[int], starts_row: list[bool], chanc
 
 
 def observed(rows: list[tuple[str | None, str | None]]) -> tuple[list[int], list[int], list[bool], list[str], list[int]]:
-    """Per line of the rows, each a role and a text: marker, form, whether it starts its row, text and row."""
+    """Per line of the rows, each a role and a text: marker, form, whether it starts its row, text and row.
+
+    Where the role names the speaker, the text is all theirs: "Answer: 4" keeps its first word.
+    """
     markers, forms, starts, lines, owner = [], [], [], [], []
     for i, (role, text) in enumerate(rows):
+        known = SPEAKER.get((role or "").strip().lower(), -1)
         for k, line in enumerate((text or "").split("\n")):
-            found = MARKER.match(line)
+            found = MARKER.match(line) if known < 0 else None
             named = SPEAKER[next(filter(None, found.groups())).lower()] if found else -1
             if k == 0 and not found:
-                named = SPEAKER.get((role or "").strip().lower(), -1)
+                named = known
             line = END.sub("", line[found.end() :] if found else line)
             markers.append(named), forms.append(form(line)), starts.append(k == 0), lines.append(line), owner.append(i)
     return markers, forms, starts, lines, owner

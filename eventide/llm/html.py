@@ -9,7 +9,7 @@ the paragraphs beside it. Paths that reach a share of the best one are content.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,7 +21,7 @@ from eventide.sources.tables import read_table
 
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td textarea tfoot th thead title tr ul""".split())
-HIDDEN = set("applet audio button canvas datalist embed head iframe input label math noscript object script select style svg template textarea title video".split())
+HIDDEN = set("applet audio button canvas datalist embed head iframe input label noscript object script select style svg template textarea title video".split())
 FRAME = set("aside footer menu nav".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = ("article", "main")
@@ -39,7 +39,7 @@ CLOSES = {"p": ({"p"}, {"button", "table"}), "li": ({"li"}, {"ul", "ol", "menu"}
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 PUNCTUATION = re.compile(r"[.,;:!?。，、؟¿¡]")
 THRESHOLD = 0.02
-LABELLED = 0.0001
+LABELLED = 1e-9
 NEAR = 0.25
 
 
@@ -77,6 +77,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", 0, None, False, False, 0)]
         self.seen = list(self.open)
+        self.names: Counter[str] = Counter()  # of open elements
         self.paths: dict[tuple[int, str], int] = {}
         self.found: list[tuple[Element, str, int]] = []
         self.text: list[str] = []
@@ -95,6 +96,7 @@ class Blocks(HTMLParser):
         self.end_block()
         for element in self.open[at:]:
             element.end = self.size
+            self.names[element.tag] -= 1
         del self.open[at:]
 
     def close(self) -> None:
@@ -105,7 +107,7 @@ class Blocks(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             closed, limits = CLOSES.get(tag, ({"p"} if tag not in HIDDEN else set(), {"button", "table"}))
-            for at in range(len(self.open) - 1, 0, -1):
+            for at in range(len(self.open) - 1, 0, -1) if any(self.names[name] > 0 for name in closed) else ():
                 name = self.open[at].tag
                 if name in closed:
                     self.leave(at)
@@ -125,11 +127,12 @@ class Blocks(HTMLParser):
             path = self.paths.setdefault((self.open[-1].path, f"{tag}.{label}" if label else tag), len(self.paths) + 1)
             self.open.append(Element(tag, path, self.open[-1], out, beside, self.size))
             self.seen.append(self.open[-1])
+            self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.link = False
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.names[tag] > 0 else ():
             if self.open[at].tag == tag:
                 self.leave(at)
                 return
@@ -146,15 +149,15 @@ class Blocks(HTMLParser):
 def weigh(parser: Blocks) -> None:
     """Lower the weight of what labels mark, unless that element holds the article or most of the page's text.
 
-    Beside an article element, a notice without inner blocks may be longer than the article.
+    Beside an article element, comments and sidebars may be longer than the article.
     """
     holder = max((e for e in parser.seen if e.tag in ARTICLE and not e.beside), key=lambda e: e.end - e.begin, default=None)
-    article, holders, wrappers = holder, set(), {e.above for e in parser.seen}
+    article, holders = holder if holder and holder.end > holder.begin else None, set()
     while holder:
         holders.add(holder)
         holder = holder.above
     for element in parser.seen[1:]:
-        notice = 2 * (element.end - element.begin) < parser.size or article is not None and element not in wrappers
+        notice = 2 * (element.end - element.begin) < parser.size or article is not None
         marked = element.beside and (element.comment or element not in holders and notice)
         element.weight = LABELLED if marked else element.above.weight
 

@@ -28,6 +28,14 @@ def test_invented_chats(spark, data_root):
     assert canonical(turns.limit(0)).count() == 0
 
 
+def test_named_speakers_keep_every_word(spark):
+    # Made-up turns whose first word looks like a marker.
+    rows = [(1, 0, "user", "Context: I live in Rome."), (1, 1, "assistant", "Answer: 4"), (1, 2, "user", "Q: and?\nModel: T"), (1, 3, "gpt", "Model: T")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = [(r.role, r.text) for r in canonical(turns).orderBy("turn", "part").collect()]
+    assert found == [("assistant" if role == "gpt" else role, text) for _, _, role, text in rows]
+
+
 def test_missing_roles_are_recovered(spark, data_root):
     turns = spark.read.parquet(f"{data_root}/sf0.1/conversations.parquet")
     hidden = turns.selectExpr("conv_id", "turn", "if(turn % 2 = 1, null, role) as role", "text")

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 from eventide.llm.html import extracted, main_text, page_texts
 
@@ -56,3 +57,18 @@ def test_short_lists_quotes_and_tables_stay_in_long_articles():
     for n in (1, 10, 200):
         text = main_text(f"<body>{menu}<div>{f'<p>{LONG}</p>' * n}{items}<p>{LONG}</p>{items}</div>{menu}")
         assert text.count("A list item") == 10 and text.count("Quoted") == text.count("Cell") == 2 and "Home" not in text
+
+
+def test_short_article_survives_long_comments_and_sidebars():
+    for beside in ("<div id=comments><div><p>{}</p></div></div>", "<div class=sidebar>{}</div>", "<section class='comments'><p>{}</p><p>{}</p></section>"):
+        assert main_text("<article><h1>Head</h1><p>Short, but whole.</p></article>" + beside.replace("{}", LONG * 3)) == "Head\nShort, but whole."
+
+
+def test_formulas_stay():
+    assert main_text(f"<article><p>{LONG}</p><p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds.</p></article>").endswith("\nSo a=1 holds.")
+
+
+def test_unclosed_elements_take_little_time():
+    began = time.process_time()
+    assert main_text("<div>" * 16_000 + LONG) == LONG.strip()
+    assert time.process_time() - began < 2
