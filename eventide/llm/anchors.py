@@ -40,9 +40,14 @@ def restored(key: Column | str) -> Column:
     return F.nullif(F.col(key) if isinstance(key, str) else key, F.lit(LOWEST))
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """Add `row` to a `keyed` table: a key that also tells apart rows with one id and different texts."""
+    return docs.withColumn("row", F.xxhash64("id", "text"))
+
+
 def first_copies(docs: DataFrame) -> DataFrame:
-    """The smallest id of each distinct text of a `keyed` table."""
-    return docs.groupBy(F.md5("text").alias("digest")).agg(F.min("id").alias("id")).select("id").distinct()
+    """The row with the smallest id of each distinct text of a `by_row` table."""
+    return docs.groupBy(F.md5("text").alias("digest")).agg(F.min(F.struct("id", "row")).alias("first")).select("first.row")
 
 
 def anchor_runs(words: Words, length: int) -> tuple[np.ndarray, ...]:
@@ -61,10 +66,10 @@ def anchor_runs(words: Words, length: int) -> tuple[np.ndarray, ...]:
 
 
 def shared_runs(docs: DataFrame, length: int) -> DataFrame:
-    """Per id, the runs of window starts whose anchor also occurs in a different text.
+    """Per row, the runs of window starts whose anchor also occurs in a different text.
 
-    Columns: id, runs (array of first, last, uses, anchor). `uses` counts the windows with that
-    anchor in the whole corpus, so it is the same for equal windows. `docs` is a `keyed` table.
+    Columns: row, runs (array of first, last, uses, anchor). `uses` counts the windows with that
+    anchor in the whole corpus, so it is the same for equal windows. `docs` is a `by_row` table.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +80,13 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
                 text, anchor, first, last = anchor_runs(coder(batch.column("text")), length)
                 text = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(text), batch.column("body").take(text), pa.array(anchor.view(np.int64)),
+                    [batch.column("row").take(text), batch.column("body").take(text), pa.array(anchor.view(np.int64)),
                      pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                    ["id", "body", "anchor", "first", "last"])
+                    ["row", "body", "anchor", "first", "last"])
 
-    anchors = (docs.select("id", "text", F.xxhash64("text").alias("body"))
-               .mapInArrow(run, "id long, body long, anchor long, first int, last int"))
+    anchors = (docs.select("row", "text", F.xxhash64("text").alias("body"))
+               .mapInArrow(run, "row long, body long, anchor long, first int, last int"))
     shared = (anchors.groupBy("anchor").agg(F.min("body").alias("low"), F.max("body").alias("high"), F.sum(F.col("last") - F.col("first") + 1).alias("uses"))
               .where("low < high").select("anchor", "uses"))
-    return (anchors.drop("body").join(shared, "anchor").groupBy("id")
-            .agg(F.collect_list(F.struct("first", "last", "uses", "anchor")).alias("runs")))
+    return (anchors.drop("body").join(shared, "anchor").groupBy("row")
+            .agg(F.collect_set(F.struct("first", "last", "uses", "anchor")).alias("runs")))

@@ -8,7 +8,7 @@ the leftmost that still contains it to the rightmost: a window of `length` words
 neighbour is a repeat. Each suffix carries the hashes of these windows.
 
 A position that very many documents share is dealt out by document. Every part settles its own
-repeats and hands suffixes with unsettled windows to a second, small array.
+repeats and hands the windows it could not settle to a second, small array, dealt out by the window itself.
 """
 
 from __future__ import annotations
@@ -26,18 +26,21 @@ from eventide.llm.words import WordCoder, plain_table, run_hashes
 from eventide.sources.tables import read_table
 
 SPLIT_ABOVE = 50_000
-SUFFIX = "anchor long, part int, id long, first int, windows array<long>"
+SUFFIX = "anchor long, part int, id long, row long, first int, windows array<long>"
+COLUMNS = ["anchor", "part", "id", "row", "first", "windows"]
 
 
 def repeated_starts(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     """Window starts whose `length` words also start somewhere in a document with a smaller id.
 
-    `docs` is a `keyed` table in which no text occurs twice. Columns: id, starts (array, any order).
+    `docs` is a `by_row` table in which no text belongs to two ids. Columns: row, starts (array, any order).
     """
-    settled = _compare(_suffixes(docs.join(shared_runs(docs, length), "id"), length))
-    again = settled.where("part > 0 and unsettled").select("anchor", F.lit(0).alias("part"), "id", "first", "windows")
-    starts = settled.select("id", "starts").unionAll(_compare(again).select("id", "starts")).where("size(starts) > 0")
-    return starts.groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    settled = _compare(_suffixes(docs.join(shared_runs(docs, length), "row"), length))
+    left = settled.where("part > 0 and unsettled").select("id", "row", "first", "starts", F.posexplode("windows").alias("at", "anchor"))
+    left = left.withColumn("first", F.col("first") + F.col("at")).where(~F.array_contains("starts", F.col("first")))
+    again = left.select("anchor", F.lit(0).alias("part"), "id", "row", "first", F.array("anchor").alias("windows"))
+    starts = settled.select("row", "starts").unionAll(_compare(again).select("row", "starts")).where("size(starts) > 0")
+    return starts.groupBy("row").agg(F.flatten(F.collect_set("starts")).alias("starts"))
 
 
 def _suffixes(docs: DataFrame, length: int) -> DataFrame:
@@ -55,11 +58,10 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
                 size = last - first + 1
                 ends = np.cumsum(size)
                 place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.bounds[doc] + first - ends + size, size)
-                ids, parts = batch.column("id").to_numpy()[doc], uses // SPLIT_ABOVE
+                ids, keys, parts = batch.column("id").to_numpy()[doc], batch.column("row").to_numpy()[doc], uses // SPLIT_ABOVE
                 parts = np.where(parts > 0, 1 + ids % (parts + 1), 0)
                 lists = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(windows[place]))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(parts.astype(np.int32)), pa.array(ids), pa.array(first.astype(np.int32)), lists],
-                                                 ["anchor", "part", "id", "first", "windows"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(parts.astype(np.int32)), pa.array(ids), pa.array(keys), pa.array(first.astype(np.int32)), lists], COLUMNS)
 
     return docs.mapInArrow(run, SUFFIX)
 
