@@ -216,7 +216,7 @@ def _each_date(spans: DataFrame, first: str | F.Column, last: str | F.Column) ->
     return spans.withColumn("_day", day).select(*spans.columns, *date_parts(F.col("_day") * DAY_SECONDS))
 
 
-def _on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
+def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows of a partitioned table on some dates. The dates are looked up first, so that only their folders are read."""
     days = [tuple(d) for d in dates.select(*PARTITION_COLUMNS).distinct().collect()]
     number = F.col("yr") * 10000 + F.col("mm") * 100 + F.col("dd")
@@ -236,10 +236,10 @@ def _stage_changes(spark: SparkSession, sessions_dir: str, bursts_dir: str, raw:
     old_bursts = spark.read.schema(BURST_SCHEMA).parquet(bursts_dir)
     touches = (near.t >= old_bursts["first"] - rules.gap) & (near.t <= old_bursts["last"] + rules.gap)
     same_day = [near[c] == old_bursts[c] for c in ("user_id", *PARTITION_COLUMNS)]
-    touched = materialize(_on_dates(old_bursts, near).join(near, [*same_day, touches], "left_semi").select("user_id", "first", "last").distinct())
+    touched = materialize(on_dates(old_bursts, near).join(near, [*same_day, touches], "left_semi").select("user_id", "first", "last").distinct())
     touched_days = _each_date(touched, "first", "last")
 
-    old = _on_dates(stored_sessions(spark, sessions_dir), touched_days.unionByName(near, allowMissingColumns=True))
+    old = on_dates(stored_sessions(spark, sessions_dir), touched_days.unionByName(near, allowMissingColumns=True))
     old = old.withColumn("t", epoch_seconds(parse_click_ts("click_ts")))
     inside = [old[c] == touched_days[c] for c in ("user_id", *PARTITION_COLUMNS)] + [old.t.between(touched_days["first"], touched_days["last"])]
     history = old.join(touched_days, inside, "left_semi")
@@ -254,13 +254,13 @@ def _stage_changes(spark: SparkSession, sessions_dir: str, bursts_dir: str, raw:
     kept.unionByName(rows).join(F.broadcast(changed), PARTITION_COLUMNS, "left_semi").write.mode("overwrite").parquet(f"{staged}/sessions")
 
     new_bursts = materialize(bursts_by_date(seconds, rules.gap))
-    all_bursts = _on_dates(old_bursts, new_bursts)
+    all_bursts = on_dates(old_bursts, new_bursts)
     all_bursts.join(touched, ["user_id", "first", "last"], "left_anti").unionByName(new_bursts).write.mode("overwrite").parquet(f"{staged}/bursts")
 
 
 # --- table-level queries --------------------------------------------------------
 
-def _raw_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.sources.tables import read_table
 
     return read_table(spark, tables_dir, "clickstream").select("click_ts", "user_id")
@@ -271,7 +271,7 @@ def partitioned_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.workspace import scratch_dir
 
     target = os.path.join(scratch_dir(spark, "partitioned-sink"), "clicks")
-    write_partitioned(dated_clicks(_raw_clicks(spark, tables_dir)), target)
+    write_partitioned(dated_clicks(raw_clicks(spark, tables_dir)), target)
     return read_partitioned(spark, target).select("user_id", "click_ts", "yr", "mm", "dd")
 
 
@@ -279,4 +279,4 @@ def session_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole batch job; returns the written session dataset read back."""
     from eventide.workspace import scratch_dir
 
-    return run_session_job(_raw_clicks(spark, tables_dir), scratch_dir(spark, "session-job")).dataset
+    return run_session_job(raw_clicks(spark, tables_dir), scratch_dir(spark, "session-job")).dataset
