@@ -84,7 +84,7 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
                      pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
                     ["row", "body", "anchor", "first", "last"])
 
-    anchors = (docs.select("row", "text", F.xxhash64("text").alias("body"))
+    anchors = (docs.select("id", "row", "text", F.xxhash64("text").alias("body"))
                .mapInArrow(run, "row long, body long, anchor long, first int, last int"))
     shared = (anchors.groupBy("anchor").agg(F.min("body").alias("low"), F.max("body").alias("high"), F.sum(F.col("last") - F.col("first") + 1).alias("uses"))
               .where("low < high").select("anchor", "uses"))
