@@ -56,15 +56,18 @@ def explode_positions(df: DataFrame, keep: Sequence[str], array_col: str, value_
 
 
 def symmetric_difference(a: DataFrame, b: DataFrame, a_label: str, b_label: str,
-                         side: str = "side") -> DataFrame:
+                         side: str = "side", tasks: int | None = None) -> DataFrame:
     """Distinct rows present on exactly one side, tagged with that side's label.
 
-    One shuffle: both sides are tagged, unioned and grouped on every column
-    (with map-side combining, so repeats collapse before the exchange).
+    One shuffle: both sides are tagged, unioned and grouped on every column. By default
+    repeats collapse before the exchange, in tasks that each hold the distinct rows of one input split.
+    With ``tasks`` rows are dealt to so many tasks first, which bounds what one of them holds.
     """
     cols = a.columns
     tagged = (a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
               .unionByName(b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    if tasks:
+        tagged = tagged.repartition(tasks, *cols)
     g = tagged.groupBy(*cols).agg(F.max("_a").alias("_a"), F.max("_b").alias("_b"))
     return (g.where(F.col("_a") + F.col("_b") == 1)
             .select(F.when(F.col("_a") == 1, F.lit(a_label)).otherwise(F.lit(b_label)).alias(side), *cols))

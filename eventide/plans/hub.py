@@ -11,6 +11,7 @@ from eventide.functions.time import epoch_seconds, parse_click_ts, seconds_betwe
 from eventide.operators.relational import symmetric_difference
 from eventide.sources.tables import read_table
 
+ROWS_PER_TASK = 1_000_000
 CLICK_FIELDS = {"user_id": "string", "click_ts": "string"}
 
 
@@ -52,9 +53,10 @@ def ingest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_batch_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ``(user_id, click_ts)`` pairs present only in the batch clicks or
     only in the streamed clicks."""
-    batch = (read_table(spark, tables_dir, "clickstream")
-             .select("user_id", "click_ts")
+    clicks, events = read_table(spark, tables_dir, "clickstream"), hub_events(spark, tables_dir)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (clicks.count() + events.count()) // ROWS_PER_TASK + 1)
+    batch = (clicks.select("user_id", "click_ts")
              .where(F.col("user_id").isNotNull() & F.col("click_ts").isNotNull()))
-    stream = (hub_clicks(hub_events(spark, tables_dir)).select("user_id", "click_ts")
+    stream = (hub_clicks(events).select("user_id", "click_ts")
               .where(F.col("user_id").isNotNull() & F.col("click_ts").isNotNull()))
-    return symmetric_difference(batch, stream, "batch_only", "stream_only")
+    return symmetric_difference(batch, stream, "batch_only", "stream_only", tasks=tasks)
