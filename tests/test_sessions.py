@@ -123,3 +123,13 @@ def test_session_zone_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert keys == ["2018-01-01T23:30:00.000Zu", "2018-01-01T23:30:00.000Zu"]
+
+
+def test_clicks_are_read_and_shuffled_once(spark, sf_small):
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # so that the plan shows which shuffles are used again
+    try:
+        seconds = sessionized_seconds(valid_clicks(spark.read.parquet(f"{sf_small}/clickstream.parquet")))
+        plan = seconds._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
