@@ -10,7 +10,7 @@ from eventide.operators.ordered import with_bucket, with_running
 from eventide.operators.sessions import DEFAULT_RULES, SessionRules
 from eventide.plans.pages import SESSION, session_events, split_events
 from eventide.sources.tables import read_table
-from eventide.workspace import materialize, scratch_dir
+from eventide.workspace import scratch_dir, stored
 
 CREDIT_SECONDS = 7 * 86400
 SHARE = "decimal(38,18)"
@@ -25,7 +25,7 @@ def related_pages(events: DataFrame, most: int = 10, min_sessions: int = 5) -> D
     Pages in too few sessions are dropped before pairs are formed, and sessions with the same set of pages
     are counted together, so that pairs are formed once for each distinct set.
     """
-    visits = materialize(events.select(*SESSION, "page").distinct())
+    visits = stored(events.select(*SESSION, "page").distinct())
     pages = visits.groupBy("page").agg(F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") >= min_sessions)
     sets = (visits.join(pages, "page").groupBy(*SESSION).agg(F.array_sort(F.collect_list("page")).alias("pages"))
             .where("size(pages) > 1").groupBy("pages").agg(F.count(F.lit(1)).alias("n")))
@@ -62,14 +62,15 @@ def purchase_credit(events: DataFrame, within: int = CREDIT_SECONDS) -> DataFram
     of_page = with_running(spans, "visit", "at", [("opened", F.col("opens"), "sum"), ("closed", F.col("closes"), "sum")])
     # The first of overlapping spans of one page begins a stretch, and the last one to close ends it.
     edge = F.col("opened") - F.col("closed") == F.col("opens")
-    marks = of_page.select("user_id", "page", "opens", "closes", "at", "bucket", edge.alias("edge"), F.lit(0).alias("bought"))
+    # Running sums read their input twice. Each result is stored, or the first would be computed again for every later one.
+    marks = stored(of_page.select("user_id", "page", "opens", "closes", "at", "bucket", edge.alias("edge"), F.lit(0).alias("bought")))
     bought = with_bucket(events.where("event_type = 'purchase'")).select(
         "user_id", F.lit(None).cast("string"), F.lit(0), F.lit(0), F.struct("t", F.lit(0).alias("late"), "event_id"), "bucket", F.lit(False), F.lit(1))
 
-    counted = with_running(marks.unionAll(bought), "user_id", "at", [(name, F.col(c), "sum") for name, c in (("opened", "opens"), ("closed", "closes"), ("purchases", "bought"))])
+    counted = stored(with_running(marks.unionAll(bought), "user_id", "at", [(name, F.col(c), "sum") for name, c in (("opened", "opens"), ("closed", "closes"), ("purchases", "bought"))]))
     open_spans = F.col("opened") - F.col("closed")
     share = F.when((F.col("bought") == 1) & (open_spans > 0), 1 / open_spans).otherwise(0).cast(SHARE)
-    shared = materialize(with_running(counted.withColumn("unseen", (F.col("bought") == 1) & (open_spans == 0)), "user_id", "at", [("credit", share, "sum")]))
+    shared = stored(with_running(counted.withColumn("unseen", (F.col("bought") == 1) & (open_spans == 0)), "user_id", "at", [("credit", share, "sum")]))
     sign = F.col("closes") - F.col("opens")
     credited = (shared.where("bought = 0").groupBy("page")
                 .agg(F.sum(F.when(F.col("edge"), sign * F.col("purchases"))).alias("purchases"), F.sum(F.when(F.col("closes") == 1, F.col("credit")).otherwise(-F.col("credit"))).alias("credit"))

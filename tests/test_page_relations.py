@@ -63,3 +63,15 @@ def test_purchase_credit_at_the_edges(spark):
     frame = spark.createDataFrame(rows, "user_id string, t long, event_id long, page string, event_type string")
     assert {r.page: (r.purchases, r.credit) for r in page_relations.purchase_credit(frame, within=10).collect()} == credit(rows, 10)
     assert page_relations.purchase_credit(frame.limit(0)).count() == 0
+
+
+def test_no_step_computes_the_ones_before_it_again(spark, sf_small, monkeypatch):
+    scans, stored = [], page_relations.stored
+
+    def seen(table):
+        scans.append(table._jdf.queryExecution().executedPlan().toString().count("FileScan"))
+        return stored(table)
+
+    monkeypatch.setattr(page_relations, "stored", seen)
+    page_relations.purchase_attribution_job(spark, sf_small)
+    assert max(scans) <= 8, scans
