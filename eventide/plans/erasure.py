@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.plans.session_job import (DATASET_COLUMNS, DATASET_SCHEMA, PARTITION_COLUMNS, on_dates, raw_clicks, run_session_job,
                                         stored_sessions, write_partitioned)
 from eventide.sources.tables import read_table
-from eventide.workspace import materialize, scratch_dir
+from eventide.workspace import materialize, scratch_dir, stored
 
 
 def erase_users(spark: SparkSession, job_dir: str, users: DataFrame) -> DataFrame:
@@ -22,14 +22,14 @@ def erase_users(spark: SparkSession, job_dir: str, users: DataFrame) -> DataFram
     for name in ("rejects", "daily", "monthly"):
         table = spark.read.parquet(f"{job_dir}/{name}")
         if not table.join(users, "user_id", "left_semi").isEmpty():
-            kept = materialize(table.join(users, "user_id", "left_anti").select(table.columns))
+            kept = stored(table.join(users, "user_id", "left_anti").select(table.columns))
             kept.write.mode("overwrite").parquet(f"{job_dir}/{name}")
 
     target = f"{job_dir}/sessions"
     sessions = stored_sessions(spark, target)
     dates = materialize(sessions.join(users, "user_id", "left_semi").select(*PARTITION_COLUMNS).distinct())
     if not dates.isEmpty():
-        kept = materialize(on_dates(sessions, dates).join(users, "user_id", "left_anti").select(*DATASET_COLUMNS))
+        kept = stored(on_dates(sessions, dates).join(users, "user_id", "left_anti").select(*DATASET_COLUMNS))
         write_partitioned(kept, target, changed_only=True)
         _write_empty(spark, target, dates.join(kept.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti"))
     return stored_sessions(spark, target).select(*DATASET_COLUMNS)
