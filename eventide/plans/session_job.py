@@ -22,7 +22,7 @@ from eventide.operators.sessions import (DEFAULT_RULES, SessionRules, activity_s
                                          session_columns, sessionized_seconds)
 from eventide.sources.files import _fs
 from eventide.sources.files import path_exists as _exists
-from eventide.workspace import materialize
+from eventide.workspace import materialize, stored
 
 PARTITION_COLUMNS = ["yr", "mm", "dd"]
 DATASET_COLUMNS = ["user_id", "session_id", "click_ts", "activity_time", "yr", "mm", "dd"]
@@ -225,9 +225,9 @@ def on_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
 
 def _stage_changes(spark: SparkSession, sessions_dir: str, bursts_dir: str, raw: DataFrame, rules: SessionRules, staged: str) -> None:
     """Write every date partition that the load changes, of the dataset and of its bursts, as it is to be afterwards."""
-    new = materialize(valid_clicks(raw))
+    new = stored(valid_clicks(raw))
     if not _exists(spark, sessions_dir):
-        seconds = materialize(sessionized_seconds(new, rules))
+        seconds = stored(sessionized_seconds(new, rules))
         dated_sessions(seconds, rules).write.mode("overwrite").parquet(f"{staged}/sessions")
         bursts_by_date(seconds, rules.gap).write.mode("overwrite").parquet(f"{staged}/bursts")
         return
@@ -236,14 +236,14 @@ def _stage_changes(spark: SparkSession, sessions_dir: str, bursts_dir: str, raw:
     old_bursts = spark.read.schema(BURST_SCHEMA).parquet(bursts_dir)
     touches = (near.t >= old_bursts["first"] - rules.gap) & (near.t <= old_bursts["last"] + rules.gap)
     same_day = [near[c] == old_bursts[c] for c in ("user_id", *PARTITION_COLUMNS)]
-    touched = materialize(on_dates(old_bursts, near).join(near, [*same_day, touches], "left_semi").select("user_id", "first", "last").distinct())
+    touched = stored(on_dates(old_bursts, near).join(near, [*same_day, touches], "left_semi").select("user_id", "first", "last").distinct())
     touched_days = _each_date(touched, "first", "last")
 
     old = on_dates(stored_sessions(spark, sessions_dir), touched_days.unionByName(near, allowMissingColumns=True))
     old = old.withColumn("t", epoch_seconds(parse_click_ts("click_ts")))
     inside = [old[c] == touched_days[c] for c in ("user_id", *PARTITION_COLUMNS)] + [old.t.between(touched_days["first"], touched_days["last"])]
     history = old.join(touched_days, inside, "left_semi")
-    seconds = materialize(sessionized_seconds(history.select("user_id", "t").unionByName(new.select("user_id", "t")), rules))
+    seconds = stored(sessionized_seconds(history.select("user_id", "t").unionByName(new.select("user_id", "t")), rules))
     rows = dated_sessions(seconds, rules)
 
     # Dates whose rows differ, as multisets, between the old and the new version.
@@ -253,7 +253,7 @@ def _stage_changes(spark: SparkSession, sessions_dir: str, bursts_dir: str, raw:
     kept = old.join(touched_days, inside, "left_anti").select(*DATASET_COLUMNS)
     kept.unionByName(rows).join(F.broadcast(changed), PARTITION_COLUMNS, "left_semi").write.mode("overwrite").parquet(f"{staged}/sessions")
 
-    new_bursts = materialize(bursts_by_date(seconds, rules.gap))
+    new_bursts = stored(bursts_by_date(seconds, rules.gap))
     all_bursts = on_dates(old_bursts, new_bursts)
     all_bursts.join(touched, ["user_id", "first", "last"], "left_anti").unionByName(new_bursts).write.mode("overwrite").parquet(f"{staged}/bursts")
 
