@@ -3,12 +3,14 @@ the golden session id."""
 
 import hashlib
 import random
+import re
 from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.functions.time import click_text
+from eventide.functions.time import click_text, parse_click_ts
 from eventide.operators.sessions import SessionRules, expand_clicks, session_columns, sessionized_seconds
 from eventide.operators.clicks import valid_clicks
 
@@ -133,3 +135,21 @@ def test_clicks_are_read_and_shuffled_once(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", True)
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+    assert len(re.findall(r"Sort \[.*\bt#", plan)) == 1  # clicks are sorted once, too
+
+
+def test_click_times_are_exact(spark):
+    """Texts that differ from a valid time in up to two places parse only if they have the exact layout."""
+    pick = random.Random(7)
+    texts = ["2025-01-01 00:00:5N", "2025-01-01 00:00:5 ", "2024-02-29 23:59:59", "2025-02-29 00:00:00", "2025-01-01 24:00:00"]
+    for _ in range(20_000):
+        text = list("2024-02-29 13:14:15")
+        for _ in range(pick.randint(1, 2)):
+            at = pick.randrange(len(text))
+            text[at : at + pick.randint(0, 2)] = pick.choice(["", *"0123456789-+: .TZNtU\t\n\x00\u0663\u00e9"])
+        texts.append("".join(text))
+    frame = spark.createDataFrame([(t,) for t in texts], "c string")
+    layout = F.col("c").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    expected = F.when(layout, F.concat("c", F.lit("Z")).try_cast("timestamp"))
+    assert frame.where(expected.isNotNull()).count() > 100
+    assert frame.where(~parse_click_ts("c").eqNullSafe(expected)).collect() == []
