@@ -138,6 +138,22 @@ def test_clicks_are_read_and_shuffled_once(spark, sf_small):
     assert len(re.findall(r"Sort \[.*\bt#", plan)) == 1  # clicks are sorted once, too
 
 
+def test_clicks_are_packed_by_user_and_day_before_a_shuffle(spark, sf_small):
+    seconds = sessionized_seconds(valid_clicks(spark.read.parquet(f"{sf_small}/clickstream.parquet")))
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", seconds._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not [keys for keys in dealt if re.search(r"\bt#", keys)]
+
+
+def test_repeated_clicks_far_apart_in_the_input_count_together(spark):
+    """One user's busy day, three times over, among 200,000 other users in one task."""
+    day = spark.range(0, 600_000, numPartitions=1).select(
+        F.when(F.col("id") % 3 == 0, F.concat(F.lit("u"), "id")).otherwise("busy").alias("user_id"), (F.col("id") % 80_000).alias("t"))
+    seconds = sessionized_seconds(day)
+    expected = day.groupBy("user_id", "t").agg(F.count(F.lit(1)).alias("n"))
+    got = seconds.select("user_id", "t", "n")
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
 def test_click_times_are_exact(spark):
     """Texts that differ from a valid time in up to two places parse only if they have the exact layout."""
     pick = random.Random(7)
